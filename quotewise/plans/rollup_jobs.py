@@ -55,12 +55,12 @@ def hourly_rollup_backfill(spark: SparkSession, tables_dir: str,
 
     Late-landed trades count in their own hour and missed hours are filled.
     Written partitioned by hour with only the produced hours overwritten,
-    so running it twice leaves the same table.
+    so running it twice leaves the same table.  Returns the rows written.
     """
     rows = rollups.hourly_rollup(dedupe_trades(tables.trades(spark, tables_dir)))
     target = target or new_work_dir(spark, "hourly_backfill")
     sinks.write_hourly_stats(rows, target)
-    return sinks.read_hourly_stats(spark, target).select(*rollups.STAT_COLUMNS)
+    return rows.select(*rollups.STAT_COLUMNS)
 
 
 HOURLY_ROLLUP_BACKFILL_SQL = """

@@ -111,12 +111,18 @@ def active_symbols(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DE
 
 
 ACTIVE_SYMBOLS_SQL = f"""
-SELECT symbol, position FROM (
-  SELECT symbol, (row_number() OVER (ORDER BY sum(trade_volume) DESC, symbol))::INTEGER AS position
-  FROM {DISTINCT_TRADES}
-  WHERE currenttimestamp >= TIMESTAMPTZ '2024-01-30 11:34:56+00' AND currenttimestamp <= TIMESTAMPTZ '2024-01-30 12:34:56+00'
-  GROUP BY symbol)
-WHERE position <= 50
+WITH ranked AS (
+  SELECT symbol, position FROM (
+    SELECT symbol, (row_number() OVER (ORDER BY sum(trade_volume) DESC, symbol))::INTEGER AS position
+    FROM {DISTINCT_TRADES}
+    WHERE currenttimestamp >= TIMESTAMPTZ '2024-01-30 11:34:56+00' AND currenttimestamp <= TIMESTAMPTZ '2024-01-30 12:34:56+00'
+    GROUP BY symbol)
+  WHERE position <= 50)
+SELECT * FROM ranked
+UNION ALL
+SELECT symbol, position FROM (VALUES {", ".join(f"('{s}', {i + 1})" for i, s in enumerate(FALLBACK_SYMBOLS))})
+  AS fallback(symbol, position)
+WHERE NOT EXISTS (SELECT 1 FROM ranked)
 """
 
 

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quotewise import schemas
 
 HOUR_PARTITION = "hour"
 DATE_PARTITION = "date"
@@ -28,7 +31,9 @@ def write_hourly_stats(stats: DataFrame, target: str) -> None:
 
 
 def read_hourly_stats(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(HOUR_PARTITION)
+    schema = T.StructType(list(schemas.HOURLY_STATS.fields)
+                          + [T.StructField(HOUR_PARTITION, T.StringType())])
+    return spark.read.schema(schema).parquet(target).drop(HOUR_PARTITION)
 
 
 def append_trades(trades: DataFrame, target: str) -> None:

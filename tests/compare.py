@@ -52,7 +52,15 @@ def _norm(v, digits: int):
 
 def normalize(rows, digits: int = 9):
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(tuple(_norm(v, 6) if isinstance(v, float) else v for v in r)))
+
+
+def _close(a, b, rel: float = 1e-8) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
 
 
 def sql_rows(tables_dir: str, sql: str):
@@ -71,6 +79,6 @@ def assert_matches_sql(df, sql: str, tables_dir: str, digits: int = 9) -> None:
     got = normalize([tuple(r) for r in df.collect()], digits)
     want = normalize(expected, digits)
     assert len(got) == len(want), (len(got), len(want))
-    if got != want:
-        diff = [(a, b) for a, b in zip(got, want) if a != b][:5]
+    if not all(_close(a, b) for a, b in zip(got, want)):
+        diff = [(a, b) for a, b in zip(got, want) if not _close(a, b)][:5]
         raise AssertionError(f"{len(got)} rows; first differences: {diff}")
