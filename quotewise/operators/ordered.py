@@ -16,16 +16,20 @@ single task.  The helpers here keep the work spread out:
 3. `running_sum` adds, to a per-bucket running sum, the sum of all earlier
    buckets, taken from a table with one row per bucket.
 
+Integer sums stay integers and decimal sums stay exact.
+
 Every broadcast table here has one row per partition or bucket, a bound
 fixed by the partition count, not by the data.
 """
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotewise.session import shared_root, shuffle_partitions
 
@@ -123,7 +127,12 @@ def rolling_mean_by_position(numbered: DataFrame, total: int, value: str, n: int
 
 def running_sum(numbered: DataFrame, total: int, value: Column | str, out: str,
                 position: str = "position", partitions: int | None = None) -> DataFrame:
-    """Cumulative sum of `value` in position order, exact for decimals."""
+    """Cumulative sum of `value` in position order (exact for decimals).
+
+    Each bucket of consecutive positions sums its own rows with a window;
+    the sum of all earlier buckets comes from one small row per bucket,
+    added up on the driver and broadcast back.
+    """
     spark = numbered.sparkSession
     parts = partitions or shuffle_partitions(spark)
     size = bucket_rows(total, 0, parts)
@@ -131,14 +140,15 @@ def running_sum(numbered: DataFrame, total: int, value: Column | str, out: str,
     with_bucket = (numbered
                    .withColumn("_v", val)
                    .withColumn("_bucket", F.floor((F.col(position) - 1) / F.lit(size)).cast("bigint")))
-    sums = with_bucket.groupBy("_bucket").agg(F.sum("_v").alias("_bucket_sum"))
-    prefix = sums.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_bucket_sum").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast(sums.schema["_bucket_sum"].dataType),
-        ).alias("_before"))
+    per_bucket = with_bucket.groupBy("_bucket").agg(F.sum("_v").alias("_s"))
+    sum_type = per_bucket.schema["_s"].dataType
+    zero = decimal.Decimal(0) if isinstance(sum_type, T.DecimalType) else 0
+    before, acc = [], zero
+    for bucket, bucket_sum in sorted((r["_bucket"], r["_s"]) for r in per_bucket.collect()):
+        before.append((bucket, acc))
+        acc = acc + (bucket_sum if bucket_sum is not None else zero)
+    prefix = spark.createDataFrame(before, T.StructType([
+        T.StructField("_bucket", T.LongType()), T.StructField("_before", sum_type)]))
     spec = (Window.partitionBy("_bucket").orderBy(position)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (with_bucket
