@@ -80,19 +80,26 @@ def bucket_rows(total: int, lookback: int, partitions: int) -> int:
 
 
 def over_position_buckets(numbered: DataFrame, lookback: int, total: int,
-                          position: str = "position",
-                          partitions: int | None = None) -> tuple[DataFrame, Window]:
+                          position: str = "position", partitions: int | None = None,
+                          lookahead: int = 0) -> tuple[DataFrame, Window]:
     """Rows tagged with `_bucket`, plus halo copies (`_copy` true) of the
-    `lookback` rows before each bucket; and the window to use over them.
+    `lookback` rows before and the `lookahead` rows after each bucket; and
+    the window to use over them.
 
     Apply windows with the returned spec, then keep `~_copy` rows.
     """
     parts = partitions or shuffle_partitions(numbered.sparkSession)
-    size = bucket_rows(total, lookback, parts)
+    size = bucket_rows(total, max(lookback, lookahead), parts)
     idx = F.col(position) - F.lit(1)
     bucket = F.floor(idx / F.lit(size)).cast("bigint")
-    in_halo = (idx % F.lit(size)) >= F.lit(size - lookback) if lookback > 0 else F.lit(False)
-    targets = F.when(in_halo, F.array(bucket, bucket + F.lit(1))).otherwise(F.array(bucket))
+    offset = idx % F.lit(size)
+    targets = F.array(bucket)
+    if lookback > 0:
+        targets = F.when(offset >= F.lit(size - lookback),
+                         F.concat(targets, F.array(bucket + F.lit(1)))).otherwise(targets)
+    if lookahead > 0:
+        targets = F.when((offset < F.lit(lookahead)) & (bucket > 0),
+                         F.concat(targets, F.array(bucket - F.lit(1)))).otherwise(targets)
     spread = (numbered
               .withColumn("_home", bucket)
               .withColumn("_bucket", F.explode(targets))
@@ -103,11 +110,14 @@ def over_position_buckets(numbered: DataFrame, lookback: int, total: int,
 
 
 def lag_by_position(numbered: DataFrame, total: int, cols: Sequence[str],
-                    position: str = "position") -> DataFrame:
-    """Add `prev_<col>` for each column: its value on the previous position."""
-    spread, spec = over_position_buckets(numbered, 1, total, position)
+                    position: str = "position", lead: bool = False) -> DataFrame:
+    """Add `prev_<col>` for each column: its value on the previous position;
+    with `lead`, also `next_<col>`, its value on the next position."""
+    spread, spec = over_position_buckets(numbered, 1, total, position, lookahead=1 if lead else 0)
     for c in cols:
         spread = spread.withColumn(f"prev_{c}", F.lag(c).over(spec))
+        if lead:
+            spread = spread.withColumn(f"next_{c}", F.lead(c).over(spec))
     return spread.where(~F.col("_copy")).drop("_bucket", "_copy")
 
 

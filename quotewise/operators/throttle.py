@@ -12,6 +12,9 @@ Single-point runs, the common case for sparse symbols, stay in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,34 +25,45 @@ from quotewise.operators.prices import PRICE_COLUMNS, one_per_instant
 _RUN_SCHEMA = "symbol string, sellprice double, buyprice double, currenttimestamp timestamp"
 
 
-def _fold_run(gap_us: int):
-    def fold(run: pd.DataFrame) -> pd.DataFrame:
-        run = run.sort_values("_us", kind="stable")
-        times = run["_us"].to_numpy()
-        keep = [False] * len(times)
-        last = None
-        for i, t in enumerate(times):
-            if last is None or t - last >= gap_us:
-                keep[i] = True
-                last = t
-        return run.loc[keep, list(PRICE_COLUMNS)]
+def _fold_sorted_runs(gap_us: int):
+    """Fold a partition sorted by (run, time), streaming its Arrow batches.
+
+    Only the current run id and its last kept time are carried between
+    rows, so a long run costs time but no memory.
+    """
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        run, last = None, None
+        for batch in batches:
+            runs = batch["_run"].to_numpy()
+            times = batch["_us"].to_numpy()
+            keep = np.zeros(len(batch), dtype=bool)
+            for i in range(len(batch)):
+                if runs[i] != run:
+                    run, last = runs[i], None
+                if last is None or times[i] - last >= gap_us:
+                    keep[i] = True
+                    last = times[i]
+            yield batch.loc[keep, list(PRICE_COLUMNS)]
     return fold
 
 
 def throttle(quotes: DataFrame, min_gap_seconds: float = 0.5) -> DataFrame:
     gap_us = int(round(min_gap_seconds * 1_000_000))
+    gap = F.lit(gap_us)
     points = one_per_instant(quotes).withColumn("_us", F.unix_micros("currenttimestamp"))
     numbered, total = number_rows(points, ["symbol", "currenttimestamp"])
-    with_prev = lag_by_position(numbered, total, ["symbol", "_us"])
-    starts = with_prev.withColumn(
-        "_start",
-        (F.col("prev_symbol").isNull() | (F.col("prev_symbol") != F.col("symbol"))
-         | (F.col("_us") - F.col("prev__us") >= F.lit(gap_us))).cast("int"))
-    runs = running_sum(starts, total, "_start", "_run")
-    sizes = runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_len"))
-    tagged = runs.join(sizes, "_run")
-    singles = tagged.where(F.col("_len") == 1).select(*PRICE_COLUMNS)
-    multi = (tagged.where(F.col("_len") > 1)
-             .select("_run", "_us", *PRICE_COLUMNS)
-             .groupBy("_run").applyInPandas(_fold_run(gap_us), _RUN_SCHEMA))
-    return singles.unionByName(multi)
+    near = lag_by_position(numbered, total, ["symbol", "_us"], lead=True)
+    starts_run = (F.col("prev_symbol").isNull() | (F.col("prev_symbol") != F.col("symbol"))
+                  | (F.col("_us") - F.col("prev__us") >= gap))
+    next_starts_run = (F.col("next_symbol").isNull() | (F.col("next_symbol") != F.col("symbol"))
+                       | (F.col("next__us") - F.col("_us") >= gap))
+    flagged = (near.select("position", *PRICE_COLUMNS, "_us",
+                           starts_run.cast("int").alias("_start"),
+                           (starts_run & next_starts_run).alias("_alone"))
+               .checkpoint(eager=True))
+    alone = flagged.where(F.col("_alone")).select(*PRICE_COLUMNS)
+    runs = running_sum(flagged, total, "_start", "_run").where(~F.col("_alone"))
+    folded = (runs.select("_run", "_us", *PRICE_COLUMNS)
+              .repartition("_run").sortWithinPartitions("_run", "_us")
+              .mapInPandas(_fold_sorted_runs(gap_us), _RUN_SCHEMA))
+    return alone.unionByName(folded)
