@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotewise.operators.joins import join_small
 from quotewise.operators.series import numbered_within_symbol
 from quotewise.operators.ordered import number_rows
 
@@ -66,17 +67,18 @@ def fences(values: DataFrame, whisker: float = 1.5) -> DataFrame:
 def box_stats(trades: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (extreme observations inside the fences) and outliers.
 
-    The per-symbol fence table has one row per symbol; adaptive execution
-    broadcasts it when small, else joins it with skew splitting.
+    The per-symbol fence table has one row per symbol and is broadcast after
+    a size check (`join_small`), so trades are not shuffled by symbol.
     """
     f = fences(trades, whisker)
     v, lo, hi = F.col("trade_volume"), F.col("lower_fence"), F.col("upper_fence")
-    per = (trades.select("symbol", "trade_volume").join(f.select("symbol", "lower_fence", "upper_fence"), "symbol")
+    per = (join_small(trades.select("symbol", "trade_volume"),
+                      f.select("symbol", "lower_fence", "upper_fence"), "symbol")
            .groupBy("symbol")
            .agg(F.min(F.when(v >= lo, v)).alias("lower_whisker"),
                 F.max(F.when(v <= hi, v)).alias("upper_whisker"),
                 F.count(F.when((v < lo) | (v > hi), F.lit(1))).alias("n_outliers")))
-    return f.join(per, "symbol").select("symbol", "q1", "median", "q3", "lower_whisker",
+    return join_small(f, per, "symbol").select("symbol", "q1", "median", "q3", "lower_whisker",
                                         "upper_whisker", "n_outliers")
 
 
@@ -86,7 +88,7 @@ def volume_outliers(trades: DataFrame, whisker: float = 1.5) -> DataFrame:
     v = F.col("trade_volume")
     side = (F.when(v < F.col("lower_fence"), F.lit("low"))
             .when(v > F.col("upper_fence"), F.lit("high")))
-    return (trades.join(f, "symbol").withColumn("side", side).where(F.col("side").isNotNull())
+    return (join_small(trades, f, "symbol").withColumn("side", side).where(F.col("side").isNotNull())
             .select("trade_id", "symbol", "trade_volume", "currenttimestamp", "side"))
 
 

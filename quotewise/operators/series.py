@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotewise.operators.joins import join_small
 from quotewise.operators.ordered import (lag_by_position, number_rows,
                                          rolling_mean_by_position, running_sum)
 
@@ -34,13 +35,12 @@ def _symbol_starts(numbered: DataFrame) -> DataFrame:
 def numbered_within_symbol(trades: DataFrame, order=SYMBOL_TIME_ORDER) -> tuple[DataFrame, int]:
     """Global numbering in (symbol, ...) order plus `sym_position` from 1 per symbol.
 
-    The per-symbol start table has one row per symbol; adaptive execution
-    broadcasts it when its measured size is small and otherwise joins it
-    with skew splitting.
+    The per-symbol start table has one row per symbol and is broadcast
+    after a size check (`join_small`).
     """
     numbered, total = number_rows(trades, list(order))
     starts = _symbol_starts(numbered)
-    out = (numbered.join(starts, "symbol")
+    out = (join_small(numbered, starts, "symbol")
            .withColumn("sym_position", F.col("position") - F.col("_first") + F.lit(1)))
     return out, total
 
@@ -98,7 +98,7 @@ def lorenz_curve(trades: DataFrame) -> DataFrame:
     per_symbol = cum.groupBy("symbol").agg(
         F.min_by(F.col("_cum") - F.col("trade_volume").cast(SUM_TYPE), F.col("position")).alias("_base"),
         F.sum(vol).alias("_total"))
-    joined = cum.join(per_symbol, "symbol")
+    joined = join_small(cum, per_symbol, "symbol")
     share = F.when(F.col("_total") != 0,
                    (F.col("_cum") - F.col("_base")).cast("double") / F.col("_total").cast("double"))
     return joined.select("symbol", F.col("sym_position").alias("i"),

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from quotewise.constants import SUBSCRIBED_SYMBOLS
 
 
-def dedupe_trades(trades: DataFrame, key: str = "trade_id") -> DataFrame:
+def dedupe_trades(trades: DataFrame, key: str = "trade_id", identical_copies: bool = True) -> DataFrame:
     """One row per trade id.
 
-    Copies of a trade are identical, so any copy may stand for it.  The
-    aggregation runs map-side first, so even a trade re-sent millions of
-    times reaches the shuffle at most once per task.
+    Stored copies of a trade are identical, so de-duplicating whole rows is
+    exact and runs as a hash aggregate on the row, merged map-side first: a
+    trade re-sent millions of times reaches the shuffle at most once per
+    task.  With `identical_copies=False`, any one copy per id is kept.
     """
+    if identical_copies:
+        return trades.distinct()
     return trades.dropDuplicates([key])
 
 
