@@ -70,6 +70,20 @@ def counts_response(totals: DataFrame) -> DataFrame:
     return totals.agg(doc.alias("count")).select(F.to_json(F.struct("count")).alias("response"))
 
 
+def top_symbols_response(top: DataFrame) -> DataFrame:
+    """One row: {"top_symbols": [{"symbol", "total_volume"}, ...]} in rank order."""
+    entries = F.transform(F.array_sort(F.collect_list(F.struct("rank", "symbol", "total_volume"))),
+                          lambda e: F.struct(e["symbol"].alias("symbol"),
+                                             e["total_volume"].alias("total_volume")))
+    return top.agg(entries.alias("top_symbols")).select(
+        F.to_json(F.struct("top_symbols")).alias("response"))
+
+
+def flat_response(row: DataFrame) -> DataFrame:
+    """Each row as a flat JSON object of its columns (single-value answers)."""
+    return row.select(F.to_json(F.struct(*row.columns)).alias("response"))
+
+
 HOURLY_ENTRY = T.StructType([
     T.StructField("hour_start", T.StringType()),
     T.StructField("transaction_count", T.LongType()),

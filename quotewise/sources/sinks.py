@@ -54,3 +54,14 @@ def write_single_csv(lines: DataFrame, folder: str) -> None:
     """
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
      .write.mode("overwrite").option("encoding", "UTF-8").text(folder))
+
+
+def append_trades_jdbc(trades: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append trades to a database table (at-least-once; de-duplicate first)."""
+    trades.write.mode("append").jdbc(url, table, properties=dict(properties or {}))
+
+
+def publish_messages(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish encoded messages (`value` column) to a broker topic."""
+    (messages.select("value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())

@@ -61,3 +61,27 @@ def trade_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported trade file as all-text columns."""
     cols = [F.col(f.name).cast("string").alias(f.name) for f in schemas.TRADE_CSV.fields]
     return read_table(spark, tables_dir, TRADE_CSV).select(*cols)
+
+
+def read_trades_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an exported trade file: a header row and all-text columns.
+
+    Nothing is inferred; `quotewise.operators.tradefile.check_rows` types
+    and validates the cells.
+    """
+    prepare(spark)
+    return (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+            .schema(schemas.TRADE_CSV).csv(path))
+
+
+def read_jdbc_trades(spark: SparkSession, url: str, table: str, lower: str, upper: str,
+                     partitions: int, properties: dict | None = None) -> DataFrame:
+    """Scan a trades table over JDBC in `partitions` parallel time ranges.
+
+    `lower` and `upper` bound the event time (ISO text) used to split the
+    scan; rows outside them are still read, by the first and last ranges.
+    """
+    prepare(spark)
+    return spark.read.jdbc(url, table, column="currenttimestamp", lowerBound=lower,
+                           upperBound=upper, numPartitions=partitions,
+                           properties=dict(properties or {}))

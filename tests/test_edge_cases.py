@@ -196,3 +196,28 @@ def test_quote_filter_passes_updates_and_deletes(spark):
     parsed = feeds.parse_envelopes(spark.createDataFrame(msgs, schemas.FEED_RECORD), schemas.QUOTE_ENVELOPE)
     kept = sorted(r["offset"] for r in feeds.kept_quote_messages(parsed).collect())
     assert kept == [0, 1, 2]
+
+
+def test_response_shapes(spark):
+    from quotewise.operators import reports
+    top = spark.createDataFrame([("SOLUSDT", 295.58, 1), ("LINKUSDT", 105.12, 2)],
+                                "symbol string, total_volume double, rank int")
+    doc = json.loads(reports.top_symbols_response(top).first()["response"])
+    assert doc == {"top_symbols": [{"symbol": "SOLUSDT", "total_volume": 295.58},
+                                   {"symbol": "LINKUSDT", "total_volume": 105.12}]}
+    one = spark.createDataFrame([("SOLUSDT", 61)], "symbol string, number_of_trades bigint")
+    assert json.loads(reports.flat_response(one).first()["response"]) == {
+        "symbol": "SOLUSDT", "number_of_trades": 61}
+    empty = reports.counts_response(spark.createDataFrame([], "symbol string, total_transaction_count bigint"))
+    assert json.loads(empty.first()["response"]) == {"count": {}}
+
+
+def test_trade_csv_file_round_trip(spark, sf001, tmp_path):
+    from quotewise.operators import tradefile
+    from quotewise.sources import tables
+    rows = tables.trade_csv_rows(spark, sf001)
+    folder = str(tmp_path / "csv")
+    rows.write.option("header", "true").csv(folder)
+    from_file = tradefile.accepted(tradefile.check_rows(tables.read_trades_csv(spark, folder)))
+    from_table = tradefile.accepted(tradefile.check_rows(rows))
+    assert sorted(map(tuple, from_file.collect())) == sorted(map(tuple, from_table.collect()))
