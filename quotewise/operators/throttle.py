@@ -1,13 +1,25 @@
 """Throttle a quote series: keep a point only when it is at least `min_gap`
 after the previous *kept* point of its symbol.
 
-The rule is sequential, but a point that is at least `min_gap` after its
-immediate predecessor is always kept (the last kept point is never later
-than the predecessor).  Such points start independent runs: the series is
-numbered in (symbol, time) order across range partitions, runs are cut
-where the gap to the predecessor reaches `min_gap`, and only runs with more
-than one point need the sequential fold, done per run with Arrow batches.
-Single-point runs, the common case for sparse symbols, stay in the JVM.
+The rule is sequential, so it runs as two passes over the series
+range-partitioned by (symbol, time), each task streaming one partition in
+order, with no group of any size gathered in one place:
+
+1. For each partition, only its first symbol segment can depend on earlier
+   partitions (a symbol that starts inside the partition starts fresh: its
+   first point is kept).  Given the last kept time L carried in, the first
+   kept point of that segment is the first point at or after L + min_gap;
+   since L is earlier than the segment's first point, that is one of the
+   points within min_gap of the segment start or the first one after.  Pass
+   one folds the segment from each such candidate (folds that meet a common
+   kept point continue as one) and reports, per candidate, the segment's
+   last kept time, plus the last kept time of the partition's last segment.
+   That summary is a few rows per partition.
+2. The driver walks the partitions in range order, resolving each carried
+   state from the previous partition's summary, and pass two folds every
+   partition from its resolved state.
+
+Same-instant rows are first reduced to one (larger ask, then larger bid).
 """
 
 from __future__ import annotations
@@ -19,51 +31,135 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.operators.ordered import lag_by_position, number_rows, running_sum
+from quotewise.operators.ordered import _ensure_checkpoint_dir
 from quotewise.operators.prices import PRICE_COLUMNS, one_per_instant
+from quotewise.session import shuffle_partitions
+
+_KEPT_SCHEMA = "symbol string, sellprice double, buyprice double, currenttimestamp timestamp"
+_SUMMARY_SCHEMA = ("part int, first_symbol string, last_symbol string, several boolean, "
+                   "last_exit bigint, cand bigint, cand_exit bigint")
+
+
+def _summarize(gap: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = first_symbol = symbol = None
+        t0 = None
+        groups: list[dict] = []      # folds of the first segment: {"last", "cands"}
+        pending: list[int] = []      # candidates not reached yet, in time order
+        cands_open = True            # still collecting candidates
+        several = False
+        seg_last = None              # last kept time of the current later segment
+        for batch in batches:
+            if batch.empty:
+                continue
+            syms = batch["symbol"].to_numpy()
+            times = batch["_us"].to_numpy()
+            if part is None:
+                part = int(batch["_part"].iloc[0])
+                first_symbol = symbol = syms[0]
+                t0 = int(times[0])
+            for s, t in zip(syms, times):
+                t = int(t)
+                if s != symbol:
+                    several = True
+                    symbol, seg_last = s, t
+                    continue
+                if several:
+                    if t >= seg_last + gap:
+                        seg_last = t
+                    continue
+                # first segment: advance every fold, then start a new one here
+                if cands_open:
+                    pending.append(t)
+                    if t >= t0 + gap:
+                        cands_open = False
+                kept_by = None
+                for g in groups:
+                    if t >= g["last"] + gap:
+                        g["last"] = t
+                        if kept_by is None:
+                            kept_by = g
+                        else:  # two folds keep the same point: from here they agree
+                            kept_by["cands"].extend(g["cands"])
+                            g["cands"] = []
+                groups = [g for g in groups if g["cands"]]
+                if pending and pending[0] == t:
+                    pending.pop(0)
+                    if kept_by is not None:
+                        kept_by["cands"].append(t)
+                    else:
+                        groups.append({"last": t, "cands": [t]})
+        if part is None:
+            return
+        rows = [(part, first_symbol, symbol, several, seg_last if several else None, c, g["last"])
+                for g in groups for c in g["cands"]]
+        yield pd.DataFrame(rows, columns=["part", "first_symbol", "last_symbol", "several",
+                                          "last_exit", "cand", "cand_exit"])
+    return run
 
-_RUN_SCHEMA = "symbol string, sellprice double, buyprice double, currenttimestamp timestamp"
 
+def _resolve(summary: list, gap: int) -> dict[int, int | None]:
+    """Carried last-kept time entering each partition (None: start fresh)."""
+    by_part: dict[int, dict] = {}
+    for r in summary:
+        info = by_part.setdefault(r["part"], {"first": r["first_symbol"], "last": r["last_symbol"],
+                                              "several": r["several"], "last_exit": r["last_exit"],
+                                              "cands": []})
+        info["cands"].append((r["cand"], r["cand_exit"]))
+    carried: dict[int, int | None] = {}
+    state_symbol, state_last = None, None
+    for part in sorted(by_part):
+        info = by_part[part]
+        cands = sorted(info["cands"])
+        if state_symbol is not None and state_symbol == info["first"]:
+            carried[part] = state_last
+            entry = next((c for c in cands if c[0] >= state_last + gap), None)
+            segment_exit = entry[1] if entry else state_last
+        else:
+            carried[part] = None
+            segment_exit = cands[0][1]
+        if info["several"]:
+            state_symbol, state_last = info["last"], info["last_exit"]
+        else:
+            state_symbol, state_last = info["first"], segment_exit
+    return carried
 
-def _fold_sorted_runs(gap_us: int):
-    """Fold a partition sorted by (run, time), streaming its Arrow batches.
 
-    Only the current run id and its last kept time are carried between
-    rows, so a long run costs time but no memory.
-    """
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        run, last = None, None
+def _fold(gap: int, carried: dict[int, int | None]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        symbol = last = None
+        started = False
         for batch in batches:
-            runs = batch["_run"].to_numpy()
+            if batch.empty:
+                continue
+            syms = batch["symbol"].to_numpy()
             times = batch["_us"].to_numpy()
+            if not started:
+                started = True
+                symbol, last = syms[0], carried.get(int(batch["_part"].iloc[0]))
             keep = np.zeros(len(batch), dtype=bool)
-            for i in range(len(batch)):
-                if runs[i] != run:
-                    run, last = runs[i], None
-                if last is None or times[i] - last >= gap_us:
+            for i, (s, t) in enumerate(zip(syms, times)):
+                if s != symbol:
+                    symbol, last = s, None
+                if last is None or t >= last + gap:
                     keep[i] = True
-                    last = times[i]
+                    last = int(t)
             yield batch.loc[keep, list(PRICE_COLUMNS)]
-    return fold
+    return run
 
 
-def throttle(quotes: DataFrame, min_gap_seconds: float = 0.5) -> DataFrame:
-    gap_us = int(round(min_gap_seconds * 1_000_000))
-    gap = F.lit(gap_us)
+def throttle(quotes: DataFrame, min_gap_seconds: float = 0.5, partitions: int | None = None) -> DataFrame:
+    """Per symbol, the points at least `min_gap_seconds` after the previous kept point."""
+    gap = int(round(min_gap_seconds * 1_000_000))
+    if gap <= 0:
+        raise ValueError("min_gap must be positive")
+    spark = quotes.sparkSession
+    _ensure_checkpoint_dir(quotes)
     points = one_per_instant(quotes).withColumn("_us", F.unix_micros("currenttimestamp"))
-    numbered, total = number_rows(points, ["symbol", "currenttimestamp"])
-    near = lag_by_position(numbered, total, ["symbol", "_us"], lead=True)
-    starts_run = (F.col("prev_symbol").isNull() | (F.col("prev_symbol") != F.col("symbol"))
-                  | (F.col("_us") - F.col("prev__us") >= gap))
-    next_starts_run = (F.col("next_symbol").isNull() | (F.col("next_symbol") != F.col("symbol"))
-                       | (F.col("next__us") - F.col("_us") >= gap))
-    flagged = (near.select("position", *PRICE_COLUMNS, "_us",
-                           starts_run.cast("int").alias("_start"),
-                           (starts_run & next_starts_run).alias("_alone"))
-               .checkpoint(eager=True))
-    alone = flagged.where(F.col("_alone")).select(*PRICE_COLUMNS)
-    runs = running_sum(flagged, total, "_start", "_run").where(~F.col("_alone"))
-    folded = (runs.select("_run", "_us", *PRICE_COLUMNS)
-              .repartition("_run").sortWithinPartitions("_run", "_us")
-              .mapInPandas(_fold_sorted_runs(gap_us), _RUN_SCHEMA))
-    return alone.unionByName(folded)
+    ranged = (points.repartitionByRange(partitions or shuffle_partitions(spark), "symbol", "_us")
+              .sortWithinPartitions("symbol", "_us")
+              .checkpoint(eager=True)
+              .withColumn("_part", F.spark_partition_id()))
+    summary = ranged.select("_part", "symbol", "_us").mapInPandas(_summarize(gap), _SUMMARY_SCHEMA).collect()
+    carried = _resolve(summary, gap)
+    return ranged.mapInPandas(_fold(gap, carried), _KEPT_SCHEMA)

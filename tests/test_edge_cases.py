@@ -221,3 +221,23 @@ def test_trade_csv_file_round_trip(spark, sf001, tmp_path):
     from_file = tradefile.accepted(tradefile.check_rows(tables.read_trades_csv(spark, folder)))
     from_table = tradefile.accepted(tradefile.check_rows(rows))
     assert sorted(map(tuple, from_file.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_throttle_dense_symbol_across_partitions(spark):
+    import random
+    rng = random.Random(7)
+    base = D(2024, 1, 15)
+    pts, t = [], 0.0
+    for _ in range(4000):  # one busy symbol: gaps mostly well under the throttle
+        t += rng.choice([0.05, 0.1, 0.2, 0.45, 0.5, 0.7])
+        pts.append(("XBTUSDT", 1.0, 1.0, base + dt.timedelta(seconds=round(t, 3))))
+    pts += [("ETHUSDT", 2.0, 2.0, base + dt.timedelta(seconds=s)) for s in (0, 0.2, 0.5, 0.9, 5)]
+    want, last = set(), {}
+    for s, _, _, ts in sorted(pts, key=lambda p: (p[0], p[3])):
+        if s not in last or (ts - last[s]).total_seconds() >= 0.5:
+            want.add((s, ts))
+            last[s] = ts
+    df = spark.createDataFrame(pts, schemas.PRICES)
+    for parts in (1, 5, 37):
+        got = {(r["symbol"], r["currenttimestamp"]) for r in throttle(df, 0.5, parts).collect()}
+        assert got == want, parts
