@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotewise import schemas
+from quotewise.session import shuffle_partitions
 
 HOUR_PARTITION = "hour"
 DATE_PARTITION = "date"
@@ -20,10 +21,14 @@ def write_hourly_stats(stats: DataFrame, target: str) -> None:
     """Store rollup rows partitioned by hour, replacing only the hours written.
 
     Dynamic partition overwrite makes a rerun for an hour (at start-up, or a
-    backfill) replace that hour instead of appending a second copy.
+    backfill) replace that hour instead of appending a second copy.  Rows
+    are spread over a fixed number of writer tasks by hour (a fixed count,
+    so adaptive execution does not merge the small rollup into one writer),
+    giving one file per hour.
     """
+    writers = shuffle_partitions(stats.sparkSession)
     (stats.withColumn(HOUR_PARTITION, F.date_format("hour_start", "yyyy-MM-dd'T'HH"))
-     .repartition(HOUR_PARTITION)
+     .repartition(writers, HOUR_PARTITION)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(HOUR_PARTITION)
