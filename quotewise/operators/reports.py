@@ -61,15 +61,35 @@ def formatted(stats: DataFrame) -> DataFrame:
                         format_amount(F.col("transaction_count"), 0).alias("count_text"))
 
 
-def counts_response(totals: DataFrame) -> DataFrame:
-    """One row: {"count": {SYMBOL: {"total_transaction_count": N}, ...}} as JSON text."""
+def _per_symbol_response(totals: DataFrame, measure: str, type_name: str) -> DataFrame:
     entry = F.struct(F.col("symbol").alias("key"),
-                     F.struct(zero_if_null(F.col("total_transaction_count"), "bigint")
-                              .alias("total_transaction_count")).alias("value"))
+                     F.struct(zero_if_null(F.col(measure), type_name).alias(measure)).alias("value"))
     doc = F.map_from_entries(F.array_sort(F.collect_list(entry)))
     return totals.agg(doc.alias("count")).select(F.to_json(F.struct("count")).alias("response"))
 
 
+def counts_response(totals: DataFrame) -> DataFrame:
+    """One row: {"count": {SYMBOL: {"total_transaction_count": N}, ...}} as JSON text."""
+    return _per_symbol_response(totals, "total_transaction_count", "bigint")
+
+
+def volumes_response(totals: DataFrame) -> DataFrame:
+    """One row: {"count": {SYMBOL: {"total_trade_volume": V}, ...}}; the API keeps
+    the "count" member name for volumes too."""
+    return _per_symbol_response(totals, "total_trade_volume", "double")
+
+
+def ranked_csv_lines(totals: DataFrame, measure: str, header: Sequence[str]) -> DataFrame:
+    """(line_no, line) of a two-column export ranked by `measure`, largest first."""
+    order = Window.orderBy(F.col(measure).desc(), F.col("symbol").asc())
+    value = (F.col(measure).cast("string") if dict(totals.dtypes)[measure] != "double"
+             else plain_double_text(F.col(measure)))
+    body = totals.select((F.row_number().over(order) + F.lit(1)).cast("int").alias("line_no"),
+                         F.concat_ws(",", F.col("symbol"), value).alias("line"))
+    head = totals.sparkSession.createDataFrame([(1, ",".join(header))], "line_no int, line string")
+    return head.unionByName(body)
+
+
 def top_symbols_response(top: DataFrame) -> DataFrame:
     """One row: {"top_symbols": [{"symbol", "total_volume"}, ...]} in rank order."""
     entries = F.transform(F.array_sort(F.collect_list(F.struct("rank", "symbol", "total_volume"))),

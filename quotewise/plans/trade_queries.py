@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotewise.constants import (DEFAULT_AS_OF, FALLBACK_SYMBOLS, LEGACY_SHIFT_HOURS,
                                  SUBSCRIBED_SYMBOLS)
 from quotewise.functions import timeparts as tp
-from quotewise.operators import profile
+from quotewise.operators import profile, reports
 from quotewise.operators import timeframes as tf
 from quotewise.operators.trades import dedupe_trades as distinct_trades
 from quotewise.operators.trades import filter_symbols as keep_symbols
@@ -251,3 +251,23 @@ SELECT * FROM (
   FROM {DISTINCT_TRADES})
 WHERE rank <= 10
 """
+
+
+def top_symbols_response(spark: SparkSession, tables_dir: str, top_n: int = 3,
+                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The API's JSON of the top symbols by trailing-hour volume, in rank order."""
+    return reports.top_symbols_response(top_symbols(spark, tables_dir, top_n, as_of))
+
+
+def trades_in_last_minutes_response(spark: SparkSession, tables_dir: str, symbol: str = "XBTUSDT",
+                                    n_minutes: int = 5, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The API's flat JSON answer {"symbol", "number_of_trades"}."""
+    return reports.flat_response(trades_in_last_minutes(spark, tables_dir, symbol, n_minutes, as_of))
+
+
+TRADES_IN_LAST_MINUTES_RESPONSE_SQL = """
+SELECT '{"symbol":"XBTUSDT","number_of_trades":' || count(DISTINCT trade_id)::VARCHAR || '}' AS response
+FROM historical_trades
+WHERE symbol = 'XBTUSDT'
+  AND currenttimestamp >= TIMESTAMPTZ '2024-01-30 12:29:00+00' AND currenttimestamp < TIMESTAMPTZ '2024-01-30 12:34:00+00'
+"""

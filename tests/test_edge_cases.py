@@ -241,3 +241,19 @@ def test_throttle_dense_symbol_across_partitions(spark):
     for parts in (1, 5, 37):
         got = {(r["symbol"], r["currenttimestamp"]) for r in throttle(df, 0.5, parts).collect()}
         assert got == want, parts
+
+
+def test_api_responses(spark, sf001):
+    from quotewise.plans import price_jobs, report_jobs, rollup_jobs, trade_queries
+    vol = json.loads(report_jobs.volumes_response(spark, sf001).first()["response"])
+    want = {r["symbol"]: r["total_trade_volume"] for r in rollup_jobs.trade_volumes(spark, sf001).collect()}
+    assert {k: v["total_trade_volume"] for k, v in vol["count"].items()} == want
+    stats = json.loads(report_jobs.hourly_stats_response(spark, sf001).first()["response"])["stats"]
+    assert sum(len(v) for v in stats.values()) == rollup_jobs.hourly_stats(spark, sf001).count()
+    for hours in stats.values():
+        assert [h["hour_start"] for h in hours] == sorted(h["hour_start"] for h in hours)
+    top = json.loads(trade_queries.top_symbols_response(spark, sf001).first()["response"])["top_symbols"]
+    assert [t["symbol"] for t in top] == [r["symbol"] for r in trade_queries.top_symbols(spark, sf001).orderBy("rank").collect()]
+    price = json.loads(price_jobs.current_price_response(spark, sf001).first()["response"])
+    assert set(price) == {"Symbol", "Sell price", "Buy price"} and price["Symbol"] == "XBTUSDT"
+    assert price_jobs.current_price_response(spark, sf001, symbol="NOPE' OR '1'='1").count() == 0
