@@ -36,7 +36,8 @@ from quotewise.session import shared_root, shuffle_partitions
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
+def ensure_checkpoint_dir(df: DataFrame) -> None:
+    """Point RDD checkpoints at the shared root when the session names none."""
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
@@ -51,7 +52,7 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], position: str = "p
     """
     spark = df.sparkSession
     parts = partitions or shuffle_partitions(spark)
-    _ensure_checkpoint_dir(df)
+    ensure_checkpoint_dir(df)
     ranged = (df.repartitionByRange(parts, *order)
               .sortWithinPartitions(*order)
               .checkpoint(eager=True))

@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.operators.ordered import _ensure_checkpoint_dir
+from quotewise.operators.ordered import ensure_checkpoint_dir
 from quotewise.operators.prices import PRICE_COLUMNS, one_per_instant
 from quotewise.session import shuffle_partitions
 
@@ -154,7 +154,7 @@ def throttle(quotes: DataFrame, min_gap_seconds: float = 0.5, partitions: int |
     if gap <= 0:
         raise ValueError("min_gap must be positive")
     spark = quotes.sparkSession
-    _ensure_checkpoint_dir(quotes)
+    ensure_checkpoint_dir(quotes)
     points = one_per_instant(quotes).withColumn("_us", F.unix_micros("currenttimestamp"))
     ranged = (points.repartitionByRange(partitions or shuffle_partitions(spark), "symbol", "_us")
               .sortWithinPartitions("symbol", "_us")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotewise.operators import distributions, series
 from quotewise.operators.trades import dedupe_trades

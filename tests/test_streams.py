@@ -118,3 +118,44 @@ def test_hourly_window_stream_emits_closed_windows_once(spark, sf001, tmp_path):
         assert r["transaction_count"] == count
         assert abs(r["total_trade_volume"] - volume) <= 1e-9 * max(1.0, abs(volume))
     assert len(full) - got.count() <= 50
+
+
+def test_quote_stream_resumes_after_restart(spark, sf001, tmp_path):
+    parts = _split(spark, sf001, tables.QUOTE_FEED, str(tmp_path / "parts"))
+    watched, work = str(tmp_path / "in"), str(tmp_path / "work")
+    held = tables.current_price(spark, sf001)
+    _stage(spark, parts[0], watched)
+    q = ingest.start_quote_ingest(feed_source.read_record_files(spark, watched), held,
+                                  f"{work}/s", f"{work}/q", f"{work}/c", ONCE)
+    q.awaitTermination()
+    for p in parts[1:]:
+        _stage(spark, p, watched)
+    q = ingest.start_quote_ingest(feed_source.read_record_files(spark, watched, max_files_per_trigger=1),
+                                  held, f"{work}/s", f"{work}/q", f"{work}/c", ONCE)
+    q.awaitTermination()
+    got = snapshots.read_latest(spark, f"{work}/s", schemas.PRICES)
+    winners = feeds.newest_quote_per_symbol(feeds.valid_quotes(tables.quote_feed(spark, sf001)))
+    want = prices.merge_snapshot(held, winners)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_price_history_reset_clears_a_symbol(spark, tmp_path):
+    import datetime as dt
+    base = dt.datetime(2024, 1, 15, 10)
+    first = [("XBTUSDT", 1.0, 1.0, base + dt.timedelta(seconds=s), False) for s in (0, 1, 2)]
+    second = [("XBTUSDT", None, None, None, True),
+              ("XBTUSDT", 2.0, 2.0, base + dt.timedelta(seconds=3), False),
+              ("XBTUSDT", 2.0, 2.0, base + dt.timedelta(seconds=3.2), False)]
+    schema = "symbol string, sellprice double, buyprice double, currenttimestamp timestamp, reset boolean"
+    src = str(tmp_path / "src")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(src + "/a")
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src + "/b")
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(src))
+    q = (stateful.price_history(stream, 300, 0.5).writeStream.outputMode("update").format("memory")
+         .queryName("history_reset").option("checkpointLocation", str(tmp_path / "c")).start())
+    q.processAllAvailable()
+    q.stop()
+    emitted = spark.table("history_reset").collect()
+    final = [r for r in emitted if r["sellprice"] == 2.0]
+    assert [r["position"] for r in final] == [1]
