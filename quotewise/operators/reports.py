@@ -139,6 +139,24 @@ def flatten_stats_response(responses: DataFrame) -> DataFrame:
         zero_if_null(F.col("h.total_trade_volume"), "double").alias("total_trade_volume"))
 
 
+COUNTS_RESPONSE = T.StructType([
+    T.StructField("count", T.MapType(T.StringType(), T.StructType([
+        T.StructField("total_transaction_count", T.LongType()),
+        T.StructField("total_trade_volume", T.DoubleType())]))),
+])
+
+
+def flatten_totals_response(responses: DataFrame) -> DataFrame:
+    """One row per symbol of a {"count": {SYMBOL: {...}}} response; the count
+    and volume members that are missing or null become 0."""
+    parsed = responses.select(F.from_json("response", COUNTS_RESPONSE).alias("doc"))
+    rows = parsed.select(F.explode("doc.count").alias("symbol", "t"))
+    return rows.select(
+        "symbol",
+        zero_if_null(F.col("t.total_transaction_count"), "bigint").alias("total_transaction_count"),
+        zero_if_null(F.col("t.total_trade_volume"), "double").alias("total_trade_volume"))
+
+
 def peak_hours(stats: DataFrame) -> DataFrame:
     """Per symbol, the UTC hour of day with the most summed volume (ties: earliest)."""
     by_hour = (stats.groupBy("symbol", F.hour("hour_start").alias("hod"))

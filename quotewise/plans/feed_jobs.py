@@ -208,6 +208,15 @@ def replay_trades_feed(spark: SparkSession, tables_dir: str, folder: str | None
     return spark.read.text(folder)
 
 
+def replay_quotes_feed(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                       per_message: int = 100) -> DataFrame:
+    """Encode the stored quote history as quote insert messages and write them as text."""
+    messages = replay_ops.encode_quotes(tables.price_updates(spark, tables_dir), per_message)
+    folder = folder or new_work_dir(spark, "replay_quotes")
+    messages.write.mode("overwrite").text(folder)
+    return spark.read.text(folder)
+
+
 def load_trades_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Typed, accepted rows of the exported trade file; rejected rows are
     quarantined with the failing column."""

@@ -125,3 +125,29 @@ def test_kernel_density_equals_direct_sum(spark):
     for r in got:
         want = sum(math.exp(-((r["x"] - v) / h) ** 2 / 2) for v in vals) / (n * h * math.sqrt(2 * math.pi))
         assert math.isclose(r["density"], want, rel_tol=1e-12, abs_tol=1e-300)
+
+
+def test_quote_replay_round_trip(spark, sf001):
+    from quotewise import schemas
+    from quotewise.operators.replay import encode_quotes
+    quotes = tables.price_updates(spark, sf001).where("currenttimestamp IS NOT NULL")
+    back = encode_quotes(quotes, per_message=50).select(
+        F.col("value").cast("binary").alias("value"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"))
+    parsed = feeds.normalize_quotes(feeds.kept_quote_messages(feeds.parse_envelopes(back, schemas.QUOTE_ENVELOPE)))
+    got = sorted(map(tuple, parsed.select("symbol", "sellprice", "buyprice", "currenttimestamp").collect()),
+                 key=repr)
+    want = sorted(map(tuple, quotes.select("symbol", "sellprice", "buyprice",
+                                           F.date_trunc("millisecond", "currenttimestamp")).collect()), key=repr)
+    assert got == want
+
+
+def test_totals_responses_flatten_back(spark, sf001):
+    from quotewise.operators import reports
+    from quotewise.plans import report_jobs
+    counts = reports.flatten_totals_response(report_jobs.counts_response(spark, sf001))
+    want = {r["symbol"]: r["total_transaction_count"] for r in rollup_jobs.transaction_counts(spark, sf001).collect()}
+    assert {r["symbol"]: r["total_transaction_count"] for r in counts.collect()} == want
+    vols = reports.flatten_totals_response(report_jobs.volumes_response(spark, sf001))
+    want_v = {r["symbol"]: r["total_trade_volume"] for r in rollup_jobs.trade_volumes(spark, sf001).collect()}
+    assert {r["symbol"]: r["total_trade_volume"] for r in vols.collect()} == want_v
