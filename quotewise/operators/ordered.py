@@ -11,8 +11,9 @@ single task.  The helpers here keep the work spread out:
    `offset + index within partition` is the global position.
 2. `over_position_buckets` groups rows into equal buckets of consecutive
    positions and copies the last `lookback` rows of each bucket into the
-   next one, so a window that looks back a bounded number of rows (a lag, a
-   50-row mean) runs per bucket and equals the global window.
+   next one (and the first `lookahead` rows into the previous one), so a
+   window that reaches a bounded number of rows back or ahead (a lag, a
+   lead, a 50-row mean) runs per bucket and equals the global window.
 3. `running_sum` adds, to a per-bucket running sum, the sum of all earlier
    buckets, taken from a table with one row per bucket.
 
