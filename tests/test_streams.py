@@ -159,3 +159,40 @@ def test_price_history_reset_clears_a_symbol(spark, tmp_path):
     emitted = spark.table("history_reset").collect()
     final = [r for r in emitted if r["sellprice"] == 2.0]
     assert [r["position"] for r in final] == [1]
+
+
+def test_history_table_stream_equals_batch_across_batches(spark, sf001, tmp_path):
+    from quotewise.operators.throttle import throttle
+    from quotewise.streaming import history
+    src = str(tmp_path / "quotes")
+    quotes = tables.price_updates(spark, sf001)
+    quotes.repartition(5).write.parquet(src)  # several files, in no time order
+    root = str(tmp_path / "hist")
+    q = (feed_source.read_table_files(spark, src, schemas.PRICES, max_files_per_trigger=1).writeStream
+         .foreachBatch(lambda df, bid: history.upsert_history_batch(df, bid, root, 300, 0.5))
+         .option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = snapshots.read_latest(spark, root, history.HISTORY)
+    assert got.groupBy("symbol").count().where("count > 300").count() == 0
+    # Every kept point is at least 0.5 s after the previous one of its symbol.
+    pts = sorted((r["symbol"], r["currenttimestamp"]) for r in got.collect())
+    for (s1, t1), (s2, t2) in zip(pts, pts[1:]):
+        assert s1 != s2 or (t2 - t1).total_seconds() >= 0.5
+    # With files arriving in time order, the result equals the batch answer.
+    ordered_src = str(tmp_path / "ordered")
+    bounds = quotes.agg(F.min("currenttimestamp"), F.max("currenttimestamp")).first()
+    span = (bounds[1] - bounds[0]) / 3
+    for i in range(3):
+        lo, hi = bounds[0] + span * i, bounds[0] + span * (i + 1)
+        part = quotes.where((F.col("currenttimestamp") >= lo) &
+                            ((F.col("currenttimestamp") < hi) if i < 2 else F.lit(True)))
+        part.coalesce(1).write.mode("append").parquet(ordered_src + f"/p{i}")
+    root2 = str(tmp_path / "hist2")
+    q = (spark.readStream.schema(schemas.PRICES).option("maxFilesPerTrigger", "1")
+         .option("recursiveFileLookup", "true").parquet(ordered_src).writeStream
+         .foreachBatch(lambda df, bid: history.upsert_history_batch(df, bid, root2, 300, 0.5))
+         .option("checkpointLocation", str(tmp_path / "c2")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got2 = snapshots.read_latest(spark, root2, history.HISTORY)
+    want = prices.price_history(throttle(quotes, 0.5), 300)
+    assert sorted(map(tuple, got2.collect())) == sorted(map(tuple, want.select(*got2.columns).collect()))
