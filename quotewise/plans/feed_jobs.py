@@ -76,9 +76,12 @@ e AS (SELECT partition, "offset", txt, unnest(json_extract(txt, '$.data[*]')) AS
              unnest(range(json_array_length(txt, '$.data')::BIGINT))::INTEGER AS position
       FROM p WHERE readable AND json_type(txt, '$.data') = 'ARRAY' {where})"""
 
+# Text times without an offset are UTC, whatever the session's zone.
 ISO_SQL = r"""CASE WHEN regexp_full_match(json_extract_string(el, '$.timestamp'),
       '\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
-    THEN try_cast(json_extract_string(el, '$.timestamp') AS TIMESTAMPTZ) END"""
+    THEN try_cast(CASE WHEN regexp_matches(json_extract_string(el, '$.timestamp'), '(Z|[+-]\d{2}:\d{2})$')
+                       THEN json_extract_string(el, '$.timestamp')
+                       ELSE json_extract_string(el, '$.timestamp') || '+00:00' END AS TIMESTAMPTZ) END"""
 
 
 def _num(field: str, kind: str) -> str:
@@ -232,7 +235,8 @@ WITH t AS (SELECT trim(trade_id) AS trade_id, trim(symbol) AS symbol, trim(trade
 c AS (SELECT trade_id, symbol,
              CASE WHEN regexp_full_match(v, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN try_cast(v AS DOUBLE) END AS trade_volume,
              CASE WHEN regexp_full_match(ts, '\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
-                  THEN try_cast(ts AS TIMESTAMPTZ) END AS currenttimestamp
+                  THEN try_cast(CASE WHEN regexp_matches(ts, '(Z|[+-]\d{2}:\d{2})$') THEN ts ELSE ts || '+00:00' END
+                                AS TIMESTAMPTZ) END AS currenttimestamp
       FROM t)
 SELECT DISTINCT trade_id, symbol, trade_volume, currenttimestamp FROM c
 WHERE symbol IS NOT NULL AND symbol <> '' AND trade_volume IS NOT NULL AND currenttimestamp IS NOT NULL
