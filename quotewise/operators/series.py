@@ -8,7 +8,7 @@ puts the table into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.operators.joins import join_small
@@ -91,18 +91,26 @@ def rolling_mean_by_symbol(trades: DataFrame, n: int = 50) -> DataFrame:
 
 
 def lorenz_curve(trades: DataFrame) -> DataFrame:
-    """Per symbol, x = i / n against y = share of volume in the i smallest trades."""
-    numbered, total = numbered_within_symbol(trades, ("symbol", "trade_volume", "trade_id"))
+    """Per symbol, x = i / n against y = share of volume in the i smallest trades.
+
+    One running sum runs over all trades in (symbol, volume) order; each
+    symbol's curve subtracts the volume of the symbols before it, taken from
+    a small table with one row per symbol.
+    """
+    numbered, total = number_rows(trades, ["symbol", "trade_volume", "trade_id"])
     vol = F.col("trade_volume").cast(SUM_TYPE)
+    earlier = Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
+    per_symbol = (numbered.groupBy("symbol")
+                  .agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_n"),
+                       F.sum(vol).alias("_total"))
+                  .withColumn("_base", F.coalesce(F.sum("_total").over(earlier),
+                                                  F.lit(0).cast(SUM_TYPE))))
     cum = running_sum(numbered, total, vol, "_cum")
-    per_symbol = cum.groupBy("symbol").agg(
-        F.min_by(F.col("_cum") - F.col("trade_volume").cast(SUM_TYPE), F.col("position")).alias("_base"),
-        F.sum(vol).alias("_total"))
     joined = join_small(cum, per_symbol, "symbol")
+    i = F.col("position") - F.col("_first") + F.lit(1)
     share = F.when(F.col("_total") != 0,
                    (F.col("_cum") - F.col("_base")).cast("double") / F.col("_total").cast("double"))
-    return joined.select("symbol", F.col("sym_position").alias("i"),
-                         (F.col("sym_position") / F.col("_n")).alias("x"), share.alias("y"))
+    return joined.select("symbol", i.alias("i"), (i / F.col("_n")).alias("x"), share.alias("y"))
 
 
 def pareto_curve(trades: DataFrame) -> tuple[DataFrame, int]:
