@@ -126,6 +126,30 @@ def _resolve(summary: list, gap: int) -> dict[int, int | None]:
 
 
 def _fold(gap: int, carried: dict[int, int | None]):
+    """Pass two: fold each partition from its carried state.
+
+    The helpers are defined inside so the function shipped to Python
+    workers carries them with it.
+    """
+    def chain(times: np.ndarray, last: int | None) -> tuple[np.ndarray, int | None]:
+        # Kept mask of one symbol's sorted times, continuing from `last`.  Each
+        # point's successor (first point at least `gap` later) comes from one
+        # vectorised search, so the loop only visits kept points.
+        keep = np.zeros(len(times), dtype=bool)
+        successor = np.searchsorted(times, times + gap, side="left")
+        i = 0 if last is None else int(np.searchsorted(times, last + gap, side="left"))
+        while i < len(times):
+            keep[i] = True
+            last = int(times[i])
+            i = int(successor[i])
+        return keep, last
+
+    def segments(symbols: np.ndarray) -> list[tuple[int, int]]:
+        # [start, end) of each run of equal symbols in a sorted batch.
+        cuts = np.flatnonzero(symbols[1:] != symbols[:-1]) + 1
+        bounds = [0, *cuts.tolist(), len(symbols)]
+        return list(zip(bounds[:-1], bounds[1:]))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         symbol = last = None
         started = False
@@ -133,17 +157,15 @@ def _fold(gap: int, carried: dict[int, int | None]):
             if batch.empty:
                 continue
             syms = batch["symbol"].to_numpy()
-            times = batch["_us"].to_numpy()
+            times = batch["_us"].to_numpy(dtype=np.int64)
             if not started:
                 started = True
                 symbol, last = syms[0], carried.get(int(batch["_part"].iloc[0]))
             keep = np.zeros(len(batch), dtype=bool)
-            for i, (s, t) in enumerate(zip(syms, times)):
-                if s != symbol:
-                    symbol, last = s, None
-                if last is None or t >= last + gap:
-                    keep[i] = True
-                    last = int(t)
+            for a, b in segments(syms):
+                if syms[a] != symbol:
+                    symbol, last = syms[a], None
+                keep[a:b], last = chain(times[a:b], last)
             yield batch.loc[keep, list(PRICE_COLUMNS)]
     return run
 
