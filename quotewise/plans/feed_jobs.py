@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotewise import schemas
 from quotewise.constants import SUBSCRIBED_SYMBOLS
@@ -14,7 +15,7 @@ from quotewise.operators import feeds, rollups
 from quotewise.operators import replay as replay_ops
 from quotewise.operators import tradefile
 from quotewise.session import new_work_dir
-from quotewise.sources import tables
+from quotewise.sources import sinks, tables
 
 
 def parse_trade_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +164,15 @@ def quarantine_feed_records(spark: SparkSession, tables_dir: str, folder: str |
         feeds.quarantine(tables.quote_feed(spark, tables_dir), schemas.QUOTE_ENVELOPE))
     folder = folder or new_work_dir(spark, "quarantine")
     rejected.write.mode("append").partitionBy("topic").parquet(folder)
-    return spark.read.parquet(folder).select("topic", "partition", "offset", "reason", "raw")
+    stored = sinks.read_parquet_or_empty(spark, folder, QUARANTINE)
+    return stored.select("topic", "partition", "offset", "reason", "raw")
+
+
+QUARANTINE = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("reason", T.StringType()), T.StructField("raw", T.BinaryType()),
+    T.StructField("topic", T.StringType()),
+])
 
 
 def _quarantine_sql(table: str) -> str:

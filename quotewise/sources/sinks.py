@@ -47,8 +47,21 @@ def append_trades(trades: DataFrame, target: str) -> None:
      .write.mode("append").partitionBy(DATE_PARTITION).parquet(target))
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows stored at `path` with a declared schema; empty when nothing was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+TRADES_TABLE = T.StructType(list(schemas.TRADES.fields) + [T.StructField(DATE_PARTITION, T.DateType())])
+
+
 def read_trades_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(DATE_PARTITION)
+    return read_parquet_or_empty(spark, target, TRADES_TABLE).drop(DATE_PARTITION)
 
 
 def write_single_csv(lines: DataFrame, folder: str) -> None:
