@@ -10,10 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotewise.constants import DEFAULT_AS_OF, LOCAL_ZONE
-from quotewise.functions.timeparts import closed_bounds, ts_lit
+from quotewise.functions.timeparts import closed_bounds
 from quotewise.operators import rollups
 from quotewise.operators.timeframes import closed_hours
 from quotewise.operators.trades import dedupe_trades
@@ -34,8 +33,7 @@ def hourly_rollup_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     target = target or new_work_dir(spark, "hourly_rollup")
     sinks.write_hourly_stats(rows, target)
     lo, _ = closed_bounds(as_of, "hour", 1)
-    return (sinks.read_hourly_stats(spark, target)
-            .where(F.col("hour_start") == ts_lit(lo))
+    return (sinks.read_hourly_stats(spark, target, hour=lo.strftime("%Y-%m-%dT%H"))
             .select(*rollups.STAT_COLUMNS))
 
 

@@ -27,7 +27,7 @@ def write_hourly_stats(stats: DataFrame, target: str) -> None:
     giving one file per hour.
     """
     writers = shuffle_partitions(stats.sparkSession)
-    (stats.withColumn(HOUR_PARTITION, F.date_format("hour_start", "yyyy-MM-dd'T'HH"))
+    (stats.withColumn(HOUR_PARTITION, F.date_format("hour_start", HOUR_FORMAT))
      .repartition(writers, HOUR_PARTITION)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -35,10 +35,18 @@ def write_hourly_stats(stats: DataFrame, target: str) -> None:
      .parquet(target))
 
 
-def read_hourly_stats(spark: SparkSession, target: str) -> DataFrame:
+HOUR_FORMAT = "yyyy-MM-dd'T'HH"
+
+
+def read_hourly_stats(spark: SparkSession, target: str, hour: str | None = None) -> DataFrame:
+    """The stored rollup; with `hour` (as yyyy-MM-ddTHH), only that hour's
+    partition folder is read."""
     schema = T.StructType(list(schemas.HOURLY_STATS.fields)
                           + [T.StructField(HOUR_PARTITION, T.StringType())])
-    return spark.read.schema(schema).parquet(target).drop(HOUR_PARTITION)
+    stored = spark.read.schema(schema).parquet(target)
+    if hour is not None:
+        stored = stored.where(F.col(HOUR_PARTITION) == F.lit(hour))
+    return stored.drop(HOUR_PARTITION)
 
 
 def append_trades(trades: DataFrame, target: str) -> None:
