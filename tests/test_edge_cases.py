@@ -257,3 +257,12 @@ def test_api_responses(spark, sf001):
     price = json.loads(price_jobs.current_price_response(spark, sf001).first()["response"])
     assert set(price) == {"Symbol", "Sell price", "Buy price"} and price["Symbol"] == "XBTUSDT"
     assert price_jobs.current_price_response(spark, sf001, symbol="NOPE' OR '1'='1").count() == 0
+
+
+def test_prices_for_symbols_from_a_table(spark, sf001):
+    from quotewise.plans import price_jobs
+    chosen = spark.createDataFrame([("ETHUSDT",), ("ETHUSDT",), ("NOPE",)], "symbol string")
+    got = price_jobs.prices_for_symbols(spark, sf001, chosen).collect()
+    assert [r["symbol"] for r in got] == ["ETHUSDT"]
+    listed = price_jobs.prices_for_symbols(spark, sf001, ["ETHUSDT", "ETHUSDT", "NOPE"]).collect()
+    assert [tuple(r) for r in listed] == [tuple(r) for r in got]
