@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
             members = saved(members.join(smaller.toDF("component", "to"), "component", "left")
                             .select("id", F.coalesce("to", "component").alias("component")))
     return members if members is not None else edges.toDF("id", "component")
+
+
+def roots(parent: np.ndarray) -> np.ndarray:
+    while True:
+        above = parent[parent]
+        if np.array_equal(above, parent):
+            return parent
+        parent = above
+
+
+def merge_sets(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the sets of each linked pair; the smallest position is the root."""
+    while len(a):
+        x, y = parent[a], parent[b]
+        np.minimum.at(parent, np.maximum(x, y), np.minimum(x, y))
+        parent = roots(parent)
+        apart = parent[a] != parent[b]
+        a, b = a[apart], b[apart]
+    return parent

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.llm.components import connected_components, saved
+from quotewise.llm.components import connected_components, merge_sets, saved
 
 #: Words in a shingle, seed of its hash, and differing bits up to which fingerprints link.
 SHINGLE_WORDS = 4
@@ -77,25 +77,6 @@ def _gray_rank(bits: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _roots(parent: np.ndarray) -> np.ndarray:
-    while True:
-        above = parent[parent]
-        if np.array_equal(above, parent):
-            return parent
-        parent = above
-
-
-def _merge(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Join the sets of each linked pair; the smallest position is the root."""
-    while len(a):
-        x, y = parent[a], parent[b]
-        np.minimum.at(parent, np.maximum(x, y), np.minimum(x, y))
-        parent = _roots(parent)
-        apart = parent[a] != parent[b]
-        a, b = a[apart], b[apart]
-    return parent
-
-
 def linked_sets(bits: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     """For distinct fingerprints in Gray order, the first member of each one's linked set."""
     n = len(bits)
@@ -103,7 +84,7 @@ def linked_sets(bits: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     if n > 4 * FANOUT:  # most of a dense cluster links to its densest part at once
         for centre in range(0, n, max(1, n // 8)):
             near = np.flatnonzero(np.bitwise_count(bits ^ bits[centre]) <= max_bits)
-            parent = _merge(parent, near, np.full(len(near), centre))
+            parent = merge_sets(parent, near, np.full(len(near), centre))
     levels = [(bits, np.full(n, ~np.uint64(0)))]
     while len(levels[-1][0]) > 1:
         shared, mask = levels[-1]
@@ -115,7 +96,7 @@ def linked_sets(bits: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     while todo:
         level, a, b = todo.pop()
         if not level:
-            parent = _merge(parent, a, b)
+            parent = merge_sets(parent, a, b)
             continue
         shared, mask = levels[level - 1]
         step, size = np.arange(FANOUT), len(shared)
