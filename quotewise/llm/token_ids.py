@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import regex
 
 #: Units kept per worker process; the store is emptied when it is full.
-KEPT_UNITS = 1_200_000
+KEPT_UNITS = 800_000
+#: Characters that are cut into units at a time.
+CHARACTERS = 1_000_000
 #: Below this character every letter, digit and blank is classed alike by all Unicode versions.
 LATIN_END = "\u0250"
 #: The split pattern of the byte-level vocabularies.
@@ -55,9 +58,19 @@ class TextEncoder:
         self._n_bytes = np.array([len(self._library.id_to_token(i) or "") for i in range(size)])
         self._ids: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a null text counts as empty."""
-        split = [units(t) if t else [] for t in texts]
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size > CHARACTERS:
+                yield from self._encode_together(held)
+                held, size = [], 0
+        yield from self._encode_together(held)
+
+    def _encode_together(self, texts: list[str]) -> list[np.ndarray]:
+        split = [units(t) for t in texts]
         known = self._ids
         if len(known) > KEPT_UNITS:
             known.clear()
@@ -113,3 +126,8 @@ def units(text: str) -> list[str]:
 def encoder(vocabulary: str) -> TextEncoder:
     """One encoder per worker process and vocabulary file."""
     return TextEncoder(vocabulary)
+
+
+def default_vocabulary() -> str:
+    """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
