@@ -9,10 +9,23 @@ from pyspark.sql import functions as F
 from quotewise.session import shared_root
 
 
+#: Has Spark delete the shuffle files of a query as soon as the query has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame) -> DataFrame:
-    """Write a result to the shared checkpoint folder and go on from there."""
+    """Write a result to the shared checkpoint folder and go on from there.
+
+    What was shuffled on the way isn't needed any more and makes room at once.
+    """
+    settings = df.sparkSession.conf
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    before = settings.get(CLEANUP, "false")
+    settings.set(CLEANUP, "true")
+    try:
+        return df.checkpoint()
+    finally:
+        settings.set(CLEANUP, before)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
