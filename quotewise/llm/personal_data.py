@@ -162,6 +162,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with every span of personal data replaced by its kind in brackets; other columns stay."""
     found = find_personal_data(docs).filter(F.size("spans") > 0).withColumnsRenamed({"doc_id": "__doc", "spans": "__spans"})
+    columns = docs.columns
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,8 +174,8 @@ def redact(docs: DataFrame) -> DataFrame:
                         parts += [text[free:s["start"]], f"[{s['kind'].upper()}]"]
                     free = max(free, s["end"])
                 texts.append("".join([*parts, text[free:]]) if parts else text)
-            columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in docs.columns]
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], columns)
 
     return docs.join(found, F.col("doc_id") == F.col("__doc"), "left").drop("__doc").mapInArrow(replaced, docs.schema)
 
