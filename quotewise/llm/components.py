@@ -23,7 +23,7 @@ def saved(df: DataFrame) -> DataFrame:
     before = settings.get(CLEANUP, "false")
     settings.set(CLEANUP, "true")
     try:
-        return df.checkpoint()
+        return df.select("*").checkpoint()  # the setting holds for queries planned after it
     finally:
         settings.set(CLEANUP, before)
 
