@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
 def _dealt(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int, around: np.ndarray | None = None):
     """One row for each bucket of anchors."""
     bucket = (hashes >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket.astype(np.int32), kind="stable")
+    order = np.lexsort((hashes, bucket))  # copies lie side by side, which compresses well
     found, starts = np.unique(bucket[order], return_index=True)
     offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
     columns = [pa.array(found.astype(np.int32))] + [
@@ -81,7 +82,8 @@ def _dealt(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: in
     names = ["bucket", "hash", "doc", "place"]
     if around is not None:
         cuts = np.append(starts, len(order))
-        columns.append(pa.array([around[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
+        columns.append(pa.array([pa.compress(around[order[a:b]].tobytes(), "zstd", asbytes=True)
+                                 for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
         names.append("around")
     return pa.RecordBatch.from_arrays(columns, names)
 
@@ -142,7 +144,10 @@ def repeated_spans(hashes: np.ndarray, docs: np.ndarray, around: np.ndarray, roo
 
 def _removed(rows: pa.Table) -> pa.Table:
     hashes, docs, places = (_flat(rows, c) for c in ("hash", "doc", "place"))
-    around = np.frombuffer(b"".join(rows.column("around").to_pylist()), np.uint8).reshape(-1, 2 * SIDE + 2)
+    width = 2 * SIDE + 2
+    packed = zip(rows.column("around").to_pylist(), pc.list_value_length(rows.column("place")).to_pylist())
+    around = np.frombuffer(b"".join(pa.decompress(x, n * width, "zstd", asbytes=True) for x, n in packed),
+                           np.uint8).reshape(-1, width)
     first, last = repeated_spans(hashes, docs, around[:, :-2], around[:, -2:])
     hit = last >= 0
     return pa.table({"doc": docs[hit], "start": (places[hit] - last[hit]).astype(np.int32),
@@ -152,7 +157,7 @@ def _removed(rows: pa.Table) -> pa.Table:
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Byte spans to remove from each document: doc and `spans` of start and end, unordered and overlapping."""
     spark = docs.sparkSession
-    buckets = 4 * shuffle_partitions(spark)
+    buckets = 2 * shuffle_partitions(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("raw")).filter("length(raw) >= 50")
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,9 +187,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                              buckets, np.concatenate(around))
 
     by_doc = shared.groupBy("doc").agg(F.collect_list("hash").alias("hash"), F.collect_list("place").alias("place"))
-    spans = (texts.join(by_doc, texts.doc_id == by_doc.doc).select("doc_id", "raw", "hash", "place")
-             .mapInArrow(surrounded, f"{MARKS}, around binary").groupBy("bucket")
-             .applyInArrow(_removed, "doc long, start int, end int"))
+    strings = saved(texts.join(by_doc, texts.doc_id == by_doc.doc).select("doc_id", "raw", "hash", "place")
+                    .mapInArrow(surrounded, f"{MARKS}, around binary"))
+    spans = strings.groupBy("bucket").applyInArrow(_removed, "doc long, start int, end int")
     return saved(spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
