@@ -37,17 +37,19 @@ HEADER = struct.Struct("<4s5Q")
 #: Frequencies add up to 2 ** SCALE; lane states stay at or above LOW.
 SCALE = 20
 LOW = np.uint64(1 << 31)
-LANES, STEPS = 32, 2048
+LANES, STEPS = 64, 1024
 #: Blocks coded side by side, and ids after which a segment ends with its document.
-TOGETHER = 32
-SEGMENT_IDS = 2_000_000
+TOGETHER = 64
+SEGMENT_IDS = 4_000_000
 #: Ends every document.
 END_ID = 2
 
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids and their frequencies, scaled to a power of two and never 0."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     total = 1 << SCALE
     if len(symbols) > total // 2:
         raise ValueError("too many distinct ids for the scale of the frequency table")
@@ -79,14 +81,16 @@ def encode_segment(doc_ids: list[int], documents: list[np.ndarray]) -> bytes:
     symbols, scaled = _frequencies(ids)
     frequency = scaled.astype(np.uint64)
     before = np.cumsum(frequency) - frequency
+    code_of = np.zeros(int(symbols[-1]) + 1 if len(symbols) else 1, np.int32)
+    code_of[symbols] = np.arange(len(symbols))
     size = LANES * STEPS
     n_blocks = -(-len(ids) // size)
     starts, states, words = [0], [], []
     for block in range(0, n_blocks, TOGETHER):
         part = ids[block * size:(block + TOGETHER) * size]
         shape = (-(-len(part) // size), STEPS, LANES)
-        codes = np.zeros(shape, np.int64)
-        codes.reshape(-1)[:len(part)] = np.searchsorted(symbols, part)
+        codes = np.zeros(shape, np.int32)
+        codes.reshape(-1)[:len(part)] = code_of[part]
         used = np.arange(codes.size).reshape(shape) < len(part)
         state, out, lengths = _encode_blocks(codes, used, frequency, before)
         states.append(state)
