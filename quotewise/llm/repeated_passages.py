@@ -93,19 +93,15 @@ def _flat(rows: pa.Table, name: str) -> np.ndarray:
 
 
 def _shared_anchors(rows: pa.Table) -> pa.Table:
-    """Anchors of one bucket that more than one document holds, by document."""
+    """Anchors of one bucket that more than one document holds, in order of document."""
     hashes, docs, places = (_flat(rows, c) for c in ("hash", "doc", "place"))
     order = np.lexsort((docs, hashes))
     hashes, docs, places = hashes[order], docs[order], places[order]
     starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, int)
     ends = np.append(starts[1:], len(hashes))
     shared = np.repeat(docs[starts] != docs[ends - 1], ends - starts) if len(hashes) else np.zeros(0, bool)
-    hashes, docs, places = hashes[shared], docs[shared], places[shared]
-    order = np.argsort(docs, kind="stable")
-    owners, starts = np.unique(docs[order], return_index=True)
-    offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
-    return pa.table({"doc": owners, "hash": pa.ListArray.from_arrays(offsets, pa.array(hashes[order])),
-                     "place": pa.ListArray.from_arrays(offsets, pa.array(places[order]))})
+    order = np.argsort(docs[shared], kind="stable")
+    return pa.table({"doc": docs[shared][order], "hash": hashes[shared][order], "place": places[shared][order]})
 
 
 def _finer(order: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -167,8 +163,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 owner = np.repeat([d for d, _, _ in found], [len(p) for _, p, _ in found])
                 yield _dealt(np.concatenate([h for _, _, h in found]), owner, np.concatenate([p for _, p, _ in found]), buckets)
 
-    shared = saved(texts.mapInArrow(marked, MARKS).groupBy("bucket").applyInArrow(
-        _shared_anchors, "doc long, hash array<long>, place array<int>"))
+    shared = texts.mapInArrow(marked, MARKS).groupBy("bucket").applyInArrow(
+        _shared_anchors, "doc long, hash long, place int")
+    by_doc = saved(shared.groupBy("doc").agg(F.collect_list("hash").alias("hash"), F.collect_list("place").alias("place")))
 
     def surrounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = np.concatenate((np.arange(-SIDE, 0), np.arange(ANCHOR, LENGTH)))
@@ -176,8 +173,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             hashes, owners, places, around = [], [], [], []
             for doc, raw, h, p in zip(*(batch.column(c) for c in ("doc_id", "raw", "hash", "place"))):
                 data = np.frombuffer(raw.as_py(), np.uint8)
-                p = np.concatenate([x.values.to_numpy() for x in p])
-                hashes.append(np.concatenate([x.values.to_numpy() for x in h]))
+                p = p.values.to_numpy()
+                hashes.append(h.values.to_numpy())
                 owners.append(np.full(len(p), doc.as_py()))
                 places.append(p)
                 room = np.minimum(np.stack((p, len(data) - ANCHOR - p), axis=1), SIDE).astype(np.uint8)
@@ -186,7 +183,6 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 yield _dealt(np.concatenate(hashes).view(np.uint64), np.concatenate(owners), np.concatenate(places),
                              buckets, np.concatenate(around))
 
-    by_doc = shared.groupBy("doc").agg(F.collect_list("hash").alias("hash"), F.collect_list("place").alias("place"))
     strings = saved(texts.join(by_doc, texts.doc_id == by_doc.doc).select("doc_id", "raw", "hash", "place")
                     .mapInArrow(surrounded, f"{MARKS}, around binary"))
     spans = strings.groupBy("bucket").applyInArrow(_removed, "doc long, start int, end int")
