@@ -16,8 +16,10 @@ UTC = dt.timezone.utc
 _UNITS = {"hour": dt.timedelta(hours=1), "minute": dt.timedelta(minutes=1)}
 
 
-def as_utc(moment: dt.datetime) -> dt.datetime:
-    """A zone-aware UTC datetime; naive values are taken as UTC."""
+def as_utc(moment: dt.datetime | str) -> dt.datetime:
+    """A zone-aware UTC datetime from a datetime or ISO text; naive values are taken as UTC."""
+    if isinstance(moment, str):
+        moment = dt.datetime.fromisoformat(moment)
     if moment.tzinfo is None:
         return moment.replace(tzinfo=UTC)
     return moment.astimezone(UTC)

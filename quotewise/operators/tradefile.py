@@ -13,7 +13,7 @@ NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 def check_rows(rows: DataFrame) -> DataFrame:
     """Trim every cell, type the accepted values and name the first failing column."""
-    t = {c: F.trim(F.col(c)) for c in ("trade_id", "symbol", "trade_volume", "currenttimestamp")}
+    t = {c: F.regexp_replace(c, r"^\s+|\s+$", "") for c in ("trade_id", "symbol", "trade_volume", "currenttimestamp")}
     volume = F.when(t["trade_volume"].rlike(NUMBER), t["trade_volume"].try_cast("double"))
     ts = parse_instant(t["currenttimestamp"], FILE_TIMESTAMP)
     typed = rows.select(t["trade_id"].alias("trade_id"), t["symbol"].alias("symbol"),

@@ -163,7 +163,7 @@ def quarantine_feed_records(spark: SparkSession, tables_dir: str, folder: str |
     rejected = feeds.quarantine(tables.trade_feed(spark, tables_dir)).unionByName(
         feeds.quarantine(tables.quote_feed(spark, tables_dir), schemas.QUOTE_ENVELOPE))
     folder = folder or new_work_dir(spark, "quarantine")
-    rejected.write.mode("append").partitionBy("topic").parquet(folder)
+    rejected.write.mode("overwrite").partitionBy("topic").parquet(folder)
     stored = sinks.read_parquet_or_empty(spark, folder, QUARANTINE)
     return stored.select("topic", "partition", "offset", "reason", "raw")
 

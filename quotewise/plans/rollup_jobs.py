@@ -16,7 +16,7 @@ from quotewise.functions.timeparts import closed_bounds
 from quotewise.operators import rollups
 from quotewise.operators.timeframes import closed_hours
 from quotewise.operators.trades import dedupe_trades
-from quotewise.session import new_work_dir
+from quotewise.session import new_work_dir, shared_root
 from quotewise.sources import sinks, tables
 
 
@@ -31,9 +31,9 @@ def hourly_rollup_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     window = closed_hours(tables.trades(spark, tables_dir), as_of, 1)
     rows = rollups.last_closed_hour(dedupe_trades(window), as_of)
     target = target or new_work_dir(spark, "hourly_rollup")
-    sinks.write_hourly_stats(rows, target)
-    lo, _ = closed_bounds(as_of, "hour", 1)
-    return (sinks.read_hourly_stats(spark, target, hour=lo.strftime("%Y-%m-%dT%H"))
+    hour = closed_bounds(as_of, "hour", 1)[0].strftime("%Y-%m-%dT%H")
+    sinks.replace_hour(rows, target, hour)
+    return (sinks.read_hourly_stats(spark, target, hour=hour)
             .select(*rollups.STAT_COLUMNS))
 
 
@@ -55,7 +55,9 @@ def hourly_rollup_backfill(spark: SparkSession, tables_dir: str,
     Written partitioned by hour with only the produced hours overwritten,
     so running it twice leaves the same table.  Returns the rows written.
     """
-    rows = rollups.hourly_rollup(dedupe_trades(tables.trades(spark, tables_dir)))
+    shared_root(spark)
+    # The rollup is small; kept once, it is written and returned without a second scan of the trades.
+    rows = rollups.hourly_rollup(dedupe_trades(tables.trades(spark, tables_dir))).checkpoint()
     target = target or new_work_dir(spark, "hourly_backfill")
     sinks.write_hourly_stats(rows, target)
     return rows.select(*rollups.STAT_COLUMNS)

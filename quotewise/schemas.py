@@ -89,3 +89,10 @@ TRADE_CSV = T.StructType([
     T.StructField("trade_volume", T.StringType()),
     T.StructField("currenttimestamp", T.StringType()),
 ])
+
+# Place of an element in its feed: broker partition, offset and position in the message.
+FEED_PLACE = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+])

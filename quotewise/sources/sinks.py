@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotewise import schemas
+from quotewise.operators import feeds
 from quotewise.session import shuffle_partitions
 
 HOUR_PARTITION = "hour"
@@ -38,6 +39,11 @@ def write_hourly_stats(stats: DataFrame, target: str) -> None:
 HOUR_FORMAT = "yyyy-MM-dd'T'HH"
 
 
+def replace_hour(stats: DataFrame, target: str, hour: str) -> None:
+    """Store the rollup rows of one hour (yyyy-MM-ddTHH) in place of those held for it, even if there are none."""
+    stats.write.mode("overwrite").parquet(f"{target}/{HOUR_PARTITION}={hour}")
+
+
 def read_hourly_stats(spark: SparkSession, target: str, hour: str | None = None) -> DataFrame:
     """The stored rollup; with `hour` (as yyyy-MM-ddTHH), only that hour's
     partition folder is read."""
@@ -65,11 +71,17 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
         raise
 
 
-TRADES_TABLE = T.StructType(list(schemas.TRADES.fields) + [T.StructField(DATE_PARTITION, T.DateType())])
+# Each stored trade keeps its place in the feed.
+TRADES_TABLE = T.StructType([*schemas.TRADES.fields, *schemas.FEED_PLACE.fields, T.StructField(DATE_PARTITION, T.DateType())])
 
 
 def read_trades_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_parquet_or_empty(spark, target, TRADES_TABLE).drop(DATE_PARTITION)
+    """One row per trade id: of several stored copies, the first in the feed.
+
+    Batches append without looking at what is stored, so the answer doesn't
+    depend on how the feed was split into batches or on a replayed batch.
+    """
+    return feeds.first_copy_per_trade(read_parquet_or_empty(spark, target, TRADES_TABLE).drop(DATE_PARTITION))
 
 
 def write_single_csv(lines: DataFrame, folder: str) -> None:
