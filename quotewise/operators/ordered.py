@@ -154,16 +154,20 @@ def running_sum(numbered: DataFrame, total: int, value: Column | str, out: str,
                    .withColumn("_bucket", F.floor((F.col(position) - 1) / F.lit(size)).cast("bigint")))
     per_bucket = with_bucket.groupBy("_bucket").agg(F.sum("_v").alias("_s"))
     sum_type = per_bucket.schema["_s"].dataType
+    if isinstance(sum_type, T.DecimalType):
+        # Adding two decimals takes one more digit; left without room, Spark would drop a decimal place.
+        sum_type = T.DecimalType(min(sum_type.precision, 37), sum_type.scale)
     zero = decimal.Decimal(0) if isinstance(sum_type, T.DecimalType) else 0
     before, acc = [], zero
     for bucket, bucket_sum in sorted((r["_bucket"], r["_s"]) for r in per_bucket.collect()):
         before.append((bucket, acc))
-        acc = acc + (bucket_sum if bucket_sum is not None else zero)
+        with decimal.localcontext(prec=76):
+            acc = acc + (bucket_sum if bucket_sum is not None else zero)
     prefix = spark.createDataFrame(before, T.StructType([
         T.StructField("_bucket", T.LongType()), T.StructField("_before", sum_type)]))
     spec = (Window.partitionBy("_bucket").orderBy(position)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (with_bucket
             .join(F.broadcast(prefix), "_bucket")
-            .withColumn(out, F.col("_before") + F.sum("_v").over(spec))
+            .withColumn(out, F.col("_before") + F.sum("_v").over(spec).cast(sum_type))
             .drop("_bucket", "_v", "_before"))

@@ -8,6 +8,8 @@ puts the table into one task.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from quotewise.operators.ordered import (lag_by_position, number_rows,
 TIME_ORDER = ("currenttimestamp", "trade_id")
 SYMBOL_TIME_ORDER = ("symbol", "currenttimestamp", "trade_id")
 
-# Exact decimal for running volume sums, so shares reach exactly 1.
-SUM_TYPE = "decimal(38,10)"
+# Exact decimals of volumes and their sums, so shares reach exactly 1.
+VOLUME_TYPE = "decimal(30,16)"
+SUM_TYPE = "decimal(37,16)"
 
 
 def trades_by_time(trades: DataFrame) -> tuple[DataFrame, int]:
@@ -98,12 +101,12 @@ def lorenz_curve(trades: DataFrame) -> DataFrame:
     a small table with one row per symbol.
     """
     numbered, total = number_rows(trades, ["symbol", "trade_volume", "trade_id"])
-    vol = F.col("trade_volume").cast(SUM_TYPE)
+    vol = F.col("trade_volume").cast(VOLUME_TYPE)
     earlier = Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
     per_symbol = (numbered.groupBy("symbol")
                   .agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_n"),
-                       F.sum(vol).alias("_total"))
-                  .withColumn("_base", F.coalesce(F.sum("_total").over(earlier),
+                       F.sum(vol).cast(SUM_TYPE).alias("_total"))
+                  .withColumn("_base", F.coalesce(F.sum("_total").over(earlier).cast(SUM_TYPE),
                                                   F.lit(0).cast(SUM_TYPE))))
     cum = running_sum(numbered, total, vol, "_cum")
     joined = join_small(cum, per_symbol, "symbol")
@@ -113,27 +116,29 @@ def lorenz_curve(trades: DataFrame) -> DataFrame:
     return joined.select("symbol", i.alias("i"), (i / F.col("_n")).alias("x"), share.alias("y"))
 
 
-def pareto_curve(trades: DataFrame) -> tuple[DataFrame, int]:
+def pareto_curve(trades: DataFrame) -> tuple[DataFrame, int, decimal.Decimal | None]:
     """Cumulative share of volume, trades taken from largest to smallest.
 
-    Returns rows (idx, cum_share, _cum, _total) and the trade count; the
-    exact decimal sums let callers compare shares without rounding.
+    Returns rows (idx, cum_share, _cum, _total), the trade count and the exact
+    total, which lets callers compare shares without rounding.
     """
     numbered, total = number_rows(trades, [F.col("trade_volume").desc(), F.col("trade_id").asc()])
-    vol = F.col("trade_volume").cast(SUM_TYPE)
+    vol = F.col("trade_volume").cast(VOLUME_TYPE)
     whole = numbered.agg(F.sum(vol)).first()[0]
     cum = (running_sum(numbered, total, vol, "_cum")
            .withColumn("_total", F.lit(whole).cast(SUM_TYPE)))
     share = F.when(F.col("_total") != 0,
                    F.col("_cum").cast("double") / F.col("_total").cast("double"))
     return cum.select((F.col("position") - F.lit(1)).alias("idx"), share.alias("cum_share"),
-                      "_cum", "_total"), total
+                      "_cum", "_total"), total, whole
 
 
 def pareto_cutoff(trades: DataFrame, share: float = 0.8) -> DataFrame:
     """First 0-based index whose cumulative share is strictly above `share`."""
-    curve, n = pareto_curve(trades)
-    above = F.col("_cum") > F.col("_total") * F.lit(share).cast(SUM_TYPE)
+    curve, n, whole = pareto_curve(trades)
+    with decimal.localcontext(prec=76, rounding=decimal.ROUND_FLOOR):
+        limit = ((whole or 0) * decimal.Decimal(str(share))).quantize(decimal.Decimal("1e-16"))
+    above = F.col("_cum") > F.lit(str(limit)).cast(SUM_TYPE)
     found = curve.where((F.col("_total") != 0) & above).agg(F.min("idx").alias("pareto_idx"))
     return found.select(
         "pareto_idx",

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotewise import schemas
 from quotewise.functions.numbers import plain_double_text
-from quotewise.operators import feeds, tradefile
+from quotewise.operators import feeds, series, tradefile
 from quotewise.plans import rollup_jobs
 from quotewise.sources import sinks, snapshots
 from quotewise.streaming import ingest
@@ -82,3 +83,15 @@ def test_rerun_without_trades_clears_the_hour(spark, tmp_path):
 
     assert stored([("t", "XBTUSDT", 1.0, dt.datetime(2024, 1, 2, 4, 30))]) == 1
     assert stored([]) == 0
+
+
+def test_concentration_is_exact(spark):
+    def trades(*volumes):
+        return spark.createDataFrame([(str(i), "XBTUSDT", v, dt.datetime(2024, 1, 2)) for i, v in enumerate(volumes)], schemas.TRADES)
+
+    assert series.pareto_cutoff(trades(0.9876546, 0.24691356)).head().pareto_idx == 0
+    assert [r.y for r in series.lorenz_curve(trades(*[1e-11] * 4)).orderBy("i").collect()] == [0.25, 0.5, 0.75, 1.0]
+    rng = random.Random(3)
+    volumes = [rng.lognormvariate(5, 3) for _ in range(200)]
+    assert series.pareto_curve(trades(*volumes))[0].orderBy("idx").collect()[-1].cum_share == 1.0
+    assert series.lorenz_curve(trades(*volumes)).orderBy("i").collect()[-1].y == 1.0
