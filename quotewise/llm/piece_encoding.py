@@ -1,16 +1,17 @@
 """SentencePiece encoding and decoding by a max-plus parallel scan.
 
-The best segmentation of a text is the path with the largest sum of piece
-scores.  A document is split into chunks of fixed size.  A piece may reach over
-the border of two chunks, and how far it reaches is the state at that border.
-Each chunk yields a matrix with the best score from every state at its start to
-every state at its end.  Such matrices combine by the max-plus product, which is
-associative, so prefixes are combined by doubling.  With the states at all
-borders fixed, each chunk is traced back on its own.
-
-Words don't influence each other: no piece goes on into a blank.  Inside a chunk
-only the first and the last word depend on the states, and words that repeat are
-segmented once.
+The merge rules of a SentencePiece vocabulary give a text exactly one row of
+pieces, and a row of pieces is that one if every two neighbours in it stay as they
+are when encoded together.  So a text is a graph: pieces are its nodes, and a step
+from one to the next scores 0 if the two may stand side by side, `-inf` otherwise.
+
+A giant document is split into chunks of fixed size.  The state at the border of
+two chunks is the piece that ends there or reaches over it.  Each chunk yields a
+matrix with the best score from every state at its start to every state at its end.
+Such matrices combine by the max-plus product, which is associative, so prefixes are
+combined by doubling.  The states on the best path tell where each chunk's pieces
+begin and end, and each chunk is then encoded on its own.  The ids are those that
+the library gives for the whole text.
 """
 
 from __future__ import annotations
@@ -27,88 +28,77 @@ from pyspark.sql import functions as F
 from quotewise.llm.components import saved
 from quotewise.sources.tables import read_table
 
-#: Characters in a chunk, and words kept per worker process.
+#: Characters in a chunk, and how many of its neighbours' it sees on both sides.
 CHUNK = 1 << 15
-KEPT_WORDS = 500_000
+MARGIN = 64
+#: Pairs of pieces kept per worker process.
+KEPT_PAIRS = 1 << 18
 BLANK = "▁"
-#: What a character without a piece of its own costs beyond the worst piece.
-UNKNOWN_COST = 10.0
+#: Encoded apart from whatever follows it.
+APART = "\n"
 
 
 class PieceModel:
-    """Pieces and scores of a SentencePiece model file with byte fallback."""
+    """A SentencePiece model file with merge rules and byte fallback that leaves texts as they are."""
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
-        library = SentencePieceProcessor(model_file=model_file)
+        self.library = library = SentencePieceProcessor(model_file=model_file)
+        odd = f" {APART} a  b "
+        if library.decode(library.encode(odd)) != odd:
+            raise ValueError(f"{model_file} changes texts before it encodes them")
+        self._front = len(library.encode(APART))
         ids = [i for i in range(library.get_piece_size())
                if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i))]
-        self.pieces = {library.id_to_piece(i): (library.get_score(i), i) for i in ids}
-        self.texts = {i: piece.replace(BLANK, " ").encode() for piece, (_, i) in self.pieces.items()}
-        self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.texts |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
-        self.longest = max(map(len, self.pieces))
-        self.worst = min(score for score, _ in self.pieces.values()) - UNKNOWN_COST
-        self._known: dict[str, tuple[float, list[int]]] = {}
-        self._latest: tuple[str, tuple[float, list[int]]] = "", (0.0, [])
-
-    def best(self, text: str, end: int | None = None) -> tuple[float, list[int]]:
-        """Best score and pieces of a text; `-inf` if no piece ends at its end."""
-        n = len(text)
-        score, back = [0.0] + [-np.inf] * n, [(0, 0)] * (n + 1)
-        pieces, longest = self.pieces, self.longest
-        for i in range(n):
-            here = score[i]
-            if here == -np.inf:
+        texts = [library.id_to_piece(i).replace(BLANK, " ") for i in ids]
+        # A piece that its own text doesn't give never occurs.
+        pieces = [t for i, t in zip(ids, texts) if self.encode_part(t) == [i]]
+        self.longest = max(map(len, pieces))
+        if self.longest > MARGIN or any(" " in p.lstrip(" ") for p in pieces):
+            raise ValueError(f"{model_file} has pieces that are too long or go on into the next word")
+        #: Whether a text is a piece; False for mere beginnings of pieces.
+        self.known = {p[:n]: False for p in pieces for n in range(1, len(p))} | dict.fromkeys(pieces, True)
+        self.fit = lru_cache(KEPT_PAIRS)(self._fit)
+
+    def encode_part(self, text: str) -> list[int]:
+        """Pieces of a part of a text, without the blank that the library puts in front."""
+        return self.library.encode(APART + text)[self._front:]
+
+    def _fit(self, left: str, right: str) -> bool:
+        """Whether two pieces stay as they are side by side."""
+        return self.encode_part(left + right) == self.encode_part(left) + self.encode_part(right)
+
+    def states(self, text: str, border: int) -> list[tuple[int, int]]:
+        """Start and end of every piece that starts before a border and ends there or beyond."""
+        if not border:
+            return [(0, 0)]
+        return [(i, j) for i in range(max(0, border - self.longest), border)
+                for j in range(border, min(i + self.longest, len(text)) + 1) if j == i + 1 or self.known.get(text[i:j])]
+
+    def follow(self, text: str, state: tuple[int, int], border: int, other: dict[int, int] | None = None) -> dict[int, int]:
+        """Ends and starts of all pieces that can follow a state and start before a border.
+
+        `other` is the result for another state.  Once both agree for as long as a piece
+        can reach, they do so up to the border.
+        """
+        start, end = state
+        found, alike = {end: start}, 0
+        for i in range(end, border):
+            if other is not None:
+                alike = alike + 1 if found.get(i) == other.get(i) else 0
+                if alike > self.longest:
+                    return found | {j: s for j, s in other.items() if j >= i}
+            if i not in found:
                 continue
-            for j in range(i + 1, min(i + longest, n) + 1):
-                piece = pieces.get(text[i:j])
-                if piece is None:
-                    if j > i + 1:
-                        continue
-                    piece = (self.worst, -1)
-                if here + piece[0] > score[j]:
-                    score[j], back[j] = here + piece[0], (i, piece[1])
-        ids, j = [], n
-        while j:
-            i, piece = back[j]
-            ids.extend([piece] if piece >= 0 else [self.bytes[b] for b in reversed(text[i:j].encode("utf-8", "replace"))])
-            j = i
-        return score[n], ids[::-1]
-
-    def words(self, text: str) -> tuple[float, list[int]]:
-        """Best score and pieces of a text that starts and ends at word borders."""
-        if text == self._latest[0]:  # a chunk asks for its middle once for every pair of states
-            return self._latest[1]
-        known, total, ids = self._known, 0.0, []
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        for word in cut_words(text):
-            found = known.get(word)
-            if found is None:
-                found = known[word] = self.best(word)
-            total += found[0]
-            ids += found[1]
-        self._latest = text, (total, ids)
-        return total, ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of some pieces, without the blank that encoding puts in front."""
-        texts = self.texts
-        return b"".join([texts[i] for i in ids]).decode("utf-8", "replace")[1:]
-
-
-def cut_words(text: str) -> list[str]:
-    """Cut before every blank that follows another character; runs of blanks stay together."""
-    parts = text.split(BLANK)
-    words, blanks = [parts[0]] if parts[0] else [], ""
-    for part in parts[1:]:
-        blanks += BLANK
-        if part:
-            words.append(blanks + part)
-            blanks = ""
-    return words + [blanks] if blanks else words
+            left = text[found[i]:i]
+            for j in range(i + 1, len(text) + 1):
+                known = self.known.get(text[i:j])
+                if (known or j == i + 1) and self.fit(left, text[i:j]):
+                    found[j] = i
+                if known is None:
+                    break
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -117,120 +107,119 @@ def piece_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-def _borders(text: str, size: int) -> tuple[int, int]:
-    """First and last word border inside a chunk; both 0 if it has none."""
-    first = next((i for i in range(1, size) if text[i] == BLANK != text[i - 1]), 0)
-    last = next((i for i in range(size - 1, 0, -1) if text[i] == BLANK != text[i - 1]), 0)
-    return first, last
+def transfer_matrix(model: PieceModel, text: str, start: int, end: int) -> np.ndarray:
+    """Best score of the chunk from `start` to `end` of a text, for every state at its start and at its end.
 
-
-def segment_chunk(model: PieceModel, text: str, size: int, start: int, end: int) -> tuple[float, list[int]]:
-    """Best segmentation from `start` characters into the chunk to `end` beyond its `size`.
-
-    A chunk belongs to the pieces that start in it, so the last piece must start
-    before the chunk's end.
+    Pieces never go on into the next word, so only the first and the last word of a
+    chunk depend on the states.
     """
-    first, last = _borders(text, size)
-    stop = size + end
-    if stop > len(text) or start > stop or (end and start >= size):
-        return -np.inf, []
-    if end and any(a != BLANK and b == BLANK for a, b in zip(text[size - 1:stop - 1], text[size:stop])):
-        return -np.inf, []
-    if start > first or not first:
-        head, middle, tail = (0.0, []), (0.0, []), text[start:stop]
+    before, after = model.states(text, start), model.states(text, end)
+    first = next((i for i in range(start + 1, end) if text[i] == " " != text[i - 1]), None)
+    if first is None:
+        paths = [model.follow(text, before[0], end)]
+        paths += [model.follow(text, state, end, paths[0]) for state in before[1:]]
+        possible = np.array([[path.get(j) == i for i, j in after] for path in paths])
     else:
-        head, middle, tail = model.best(text[start:first]), model.words(text[first:last]), text[last:stop]
-    if not end:
-        closing = model.best(tail)
-    else:  # the piece over the border is the last one
-        closing = (-np.inf, [])
-        for i in range(max(0, len(tail) - model.longest), len(tail) - end):
-            piece = model.pieces.get(tail[i:])
-            if piece:
-                score, ids = model.best(tail[:i])
-                if score + piece[0] > closing[0]:
-                    closing = score + piece[0], [*ids, piece[1]]
-    return head[0] + middle[0] + closing[0], head[1] + middle[1] + closing[1]
-
-
-def transfer_matrix(model: PieceModel, text: str, size: int) -> np.ndarray:
-    """Best score of a chunk for every state at its start and at its end."""
-    return np.array([[segment_chunk(model, text, size, a, b)[0] for b in range(model.longest)] for a in range(model.longest)])
+        last = next(i for i in range(end - 1, start, -1) if text[i] == " " != text[i - 1])
+        head, paths = text[:first], []
+        for state in before:
+            paths.append(model.follow(head, state, first, paths[0] if paths else None))
+        tail = model.follow(text, (last, last), end)
+        possible = np.array([first in path for path in paths])[:, None] & np.array([tail.get(j) == i for i, j in after])
+    return np.where(possible, 0.0, -np.inf)
 
 
 def max_plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Max-plus product of stacks of matrices."""
-    return (a[..., :, :, None] + b[..., None, :, :]).max(axis=-2)
-
-
-def border_states(matrices: np.ndarray) -> list[int]:
-    """States at all borders of a document on its best path, from those at its first to its last."""
-    prefix, reach = matrices.copy(), 1
+    best = a[..., :, :1] + b[..., :1, :]
+    for k in range(1, a.shape[-1]):
+        np.maximum(best, a[..., :, k:k + 1] + b[..., k:k + 1, :], out=best)
+    return best
+
+
+def border_states(matrices: list[np.ndarray]) -> list[int]:
+    """Position of the best path's state at the end of each chunk of a document."""
+    side = max(max(m.shape) for m in matrices)
+    steps = np.full((len(matrices), side, side), -np.inf)
+    for step, m in zip(steps, matrices):
+        step[:m.shape[0], :m.shape[1]] = m
+    prefix, reach = steps.copy(), 1
     while reach < len(prefix):
         prefix[reach:] = max_plus(prefix[:-reach], prefix[reach:])
         reach *= 2
-    states = [0]
-    for k in range(len(matrices) - 1, 0, -1):
-        states.append(int(np.argmax(prefix[k - 1, 0] + matrices[k, :, states[-1]])))
-    return [0, *states[::-1]]
+    states = [int(np.argmax(prefix[-1, 0]))]
+    for k in range(len(steps) - 1, 0, -1):
+        states.append(int(np.argmax(prefix[k - 1, 0] + steps[k, :, states[-1]])))
+    return states[::-1]
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """Pieces of every document, one row per chunk: doc_id, chunk, ids and the number of chunks.
+def encode_documents(docs: DataFrame, model_file: str, size: int = CHUNK) -> DataFrame:
+    """Pieces of every document, one row per chunk of `size` characters: doc_id, chunk, chunks (their number) and ids.
 
-    Null texts count as empty; an empty text is the blank put in front of it.
-    Characters without a piece are written as bytes.  doc_id must be unique.
+    Null and empty texts have one chunk without ids.  Characters without a piece are
+    written as bytes.  doc_id must be unique.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.concat(F.lit(BLANK), F.translate(
-        F.coalesce("text", F.lit("")), " ", BLANK)).alias("text"))
-    n_chunks = F.ceil(F.char_length("text") / CHUNK).cast("int")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # The library puts a blank in front of every text.
+    counted = texts.withColumn("length", F.char_length("text") + 1).withColumn("chunks", F.ceil(F.col("length") / size).cast("int"))
 
-    def traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = piece_model(model_file)
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = piece_model(model_file).library
         for batch in batches:
-            ids = []
-            for text, size, start, end in zip(*(batch.column(c) for c in ("text", "size", "start", "end"))):
-                text, size, start, end = text.as_py(), size.as_py(), start.as_py(), end.as_py()
-                whole = not start and not end and size == len(text)
-                ids.append(model.words(text)[1] if whole else segment_chunk(model, text, size, start, end)[1])
+            ids = library.encode(batch.column("text").to_pylist(), num_threads=1)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "chunk", "chunks")),
                                               pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "chunk", "chunks", "ids"])
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
         for batch in batches:
-            found = [transfer_matrix(model, t.as_py(), s.as_py()).ravel() for t, s in zip(batch.column("text"), batch.column("size"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("chunk"), pa.array(found, pa.list_(pa.float64()))],
-                                             ["doc_id", "chunk", "matrix"])
+            matrices, ends = [], []
+            for text, start, end in zip(*(batch.column(c).to_pylist() for c in ("text", "start", "end"))):
+                matrices.append(transfer_matrix(model, text, start, end).ravel())
+                ends.append([j - end for _, j in model.states(text, end)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("chunk"), pa.array(matrices, pa.list_(pa.float64())),
+                                              pa.array(ends, pa.list_(pa.int32()))], ["doc_id", "chunk", "matrix", "ends"])
 
     def fixed(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("chunk")
-        matrices = np.stack(rows.column("matrix").to_pylist())
-        side = int(matrices.shape[1] ** 0.5)
-        states = border_states(matrices.reshape(-1, side, side))
+        ends = rows.column("ends").to_pylist()
+        states = border_states([m.values.to_numpy().reshape(-1, len(e)) for m, e in zip(rows.column("matrix"), ends)])
+        over = [e[s] for e, s in zip(ends, states)]
         return pa.table({"doc": rows.column("doc_id"), "at": rows.column("chunk"),
-                         "start": pa.array(states[:-1], pa.int32()), "end": pa.array(states[1:], pa.int32())})
-
-    counted = texts.withColumn("chunks", n_chunks)
-    short = counted.filter("chunks = 1").select("doc_id", F.lit(0).alias("chunk"), "chunks", "text", F.char_length("text").alias("size"),
-                                                F.lit(0).alias("start"), F.lit(0).alias("end"))
-    # A chunk also sees as much of the next one as a piece can reach.
-    chunk = F.substring("text", F.col("chunk") * CHUNK + 1, F.lit(CHUNK + 64))
-    giant = saved(counted.filter("chunks > 1").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-                  .select("doc_id", "chunk", "chunks", chunk.alias("text")).repartition("doc_id", "chunk")
-                  .withColumn("size", F.least(F.char_length("text"), F.lit(CHUNK))))
-    states = (giant.mapInArrow(measured, "doc_id long, chunk int, matrix array<double>").groupBy("doc_id")
-              .applyInArrow(fixed, "doc long, at int, start int, end int"))
-    placed = giant.join(states, (F.col("doc_id") == F.col("doc")) & (F.col("chunk") == F.col("at"))).select(*short.columns)
-    return short.unionByName(placed).mapInArrow(traced, "doc_id long, chunk int, chunks int, ids array<int>")
+                         "skipped": pa.array([0, *over[:-1]], pa.int32()), "over": pa.array(over, pa.int32())})
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = piece_model(model_file)
+        for batch in batches:
+            ids = [model.encode_part(text[start:end]) for text, start, end in
+                   zip(*(batch.column(c).to_pylist() for c in ("text", "start", "end")))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "chunk", "chunks")),
+                                              pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "chunk", "chunks", "ids"])
+
+    encoded = "doc_id long, chunk int, chunks int, ids array<int>"
+    short = counted.filter("chunks = 1").select("doc_id", F.lit(0).alias("chunk"), "chunks", "text").mapInArrow(whole, encoded)
+    begin = F.col("chunk") * size
+    giant = saved(
+        counted.filter("chunks > 1").withColumn("text", F.concat(F.lit(" "), F.translate("text", BLANK, " ")))
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("start", F.least(begin, F.lit(MARGIN)))
+        .withColumn("end", F.col("start") + F.least(F.col("length") - begin, F.lit(size)))
+        .select("doc_id", "chunk", "chunks", "start", "end",
+                F.substring("text", begin - F.col("start") + 1, F.col("end") + MARGIN).alias("text"))
+        .repartition("doc_id", "chunk"))
+    states = (giant.mapInArrow(measured, "doc_id long, chunk int, matrix array<double>, ends array<int>").groupBy("doc_id")
+              .applyInArrow(fixed, "doc long, at int, skipped int, over int"))
+    placed = giant.join(states, (F.col("doc_id") == F.col("doc")) & (F.col("chunk") == F.col("at"))).select(
+        "doc_id", "chunk", "chunks", "text", (F.col("start") + F.col("skipped")).alias("start"), (F.col("end") + F.col("over")).alias("end"))
+    return short.unionByName(placed.mapInArrow(parts, encoded))
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """Texts of encoded documents: doc_id and text."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = piece_model(model_file)
+        library = piece_model(model_file).library
         for batch in batches:
-            texts = [model.decode([i for part in parts for i in part]) for parts in batch.column("ids").to_pylist()]
+            texts = [library.decode([i for part in parts for i in part]) for parts in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     one = encoded.filter("chunks = 1").select("doc_id", F.array("ids").alias("ids"))

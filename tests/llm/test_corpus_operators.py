@@ -159,12 +159,28 @@ def test_languages_are_told_apart(spark):
     assert found[90].lang_pred == found[91].lang_pred == language_mixture.UNKNOWN
 
 
-def test_chunked_encoding_is_a_best_path():
+def test_piece_encoding_equals_the_library(docs, nothing):
+    model = piece_encoding.default_model()
+    library = piece_encoding.piece_model(model).library
+    for size in (70, piece_encoding.CHUNK):
+        encoded = piece_encoding.encode_documents(docs, model, size)
+        found = {}
+        for row in encoded.orderBy("doc_id", "chunk").collect():
+            found.setdefault(row.doc_id, []).extend(row.ids)
+        assert found == {i: library.encode(text or "") for i, text in made_up_documents()}
+    assert {r.doc_id: r.text for r in piece_encoding.decode_documents(
+        piece_encoding.encode_documents(docs, model, 70), model).collect()} == {i: t or "" for i, t in made_up_documents()}
+    assert piece_encoding.encode_documents(nothing, model).count() == 0
+
+
+def test_transfer_matrices_find_the_merged_pieces():
     model, rng = piece_encoding.piece_model(piece_encoding.default_model()), random.Random(4)
-    for size in (7, 20, 33):
-        text = "▁" + "".join(rng.choices(["the▁", "ing", "▁▁", "é", "\n", "tion▁", "stand"], k=60))
-        chunks = [(text[i:i + size + 64], min(size, len(text) - i)) for i in range(0, len(text), size)]
-        states = piece_encoding.border_states(np.stack([piece_encoding.transfer_matrix(model, *c) for c in chunks]))
-        parts = [piece_encoding.segment_chunk(model, *c, a, b) for c, a, b in zip(chunks, states, states[1:])]
-        assert sum(score for score, _ in parts) == pytest.approx(model.best(text)[0])
-        assert model.decode([i for _, ids in parts for i in ids]) == text[1:].replace("▁", " ")
+    for parts in (["the ", "ing", "  ", "é", "tion ", "\0"], ["stand", "ing", "x", "99", "ab", "http", "://"], list("aab ")):
+        for size in (1, 7, 33):
+            text = " " + "".join(rng.choices(parts, k=80))
+            borders = [*range(0, len(text), size), len(text)]
+            states = piece_encoding.border_states(
+                [piece_encoding.transfer_matrix(model, text, a, b) for a, b in zip(borders, borders[1:])])
+            cuts = [0, *(model.states(text, b)[s][1] for b, s in zip(borders[1:], states))]
+            ids = [i for a, b in zip(cuts, cuts[1:]) for i in model.encode_part(text[a:b])]
+            assert ids == model.library.encode(text[1:])
