@@ -17,7 +17,7 @@ the library gives for the whole text.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +33,8 @@ CHUNK = 1 << 15
 MARGIN = 64
 #: Pairs of pieces kept per worker process.
 KEPT_PAIRS = 1 << 18
+#: Ids after which a batch of rows is handed on.
+BATCH_IDS = 500_000
 BLANK = "▁"
 #: Encoded apart from whatever follows it.
 APART = "\n"
@@ -153,6 +155,25 @@ def border_states(matrices: list[np.ndarray]) -> list[int]:
     return states[::-1]
 
 
+def _with_ids(batch: pa.RecordBatch, encoded: Iterable[list[int]]) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch with their ids, in batches of bounded size."""
+    def rows():
+        offsets = np.cumsum([0, *map(len, held)], dtype=np.int32)
+        part = batch.slice(start, len(held))
+        return pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "chunk", "chunks")),
+                                           pa.ListArray.from_arrays(offsets, np.concatenate(held))], ["doc_id", "chunk", "chunks", "ids"])
+
+    start, held, size = 0, [], 0
+    for ids in encoded:
+        held.append(np.array(ids, np.int32))
+        size += len(ids)
+        if size > BATCH_IDS:
+            yield rows()
+            start, held, size = start + len(held), [], 0
+    if held:
+        yield rows()
+
+
 def encode_documents(docs: DataFrame, model_file: str, size: int = CHUNK) -> DataFrame:
     """Pieces of every document, one row per chunk of `size` characters: doc_id, chunk, chunks (their number) and ids.
 
@@ -166,15 +187,14 @@ def encode_documents(docs: DataFrame, model_file: str, size: int = CHUNK) -> Dat
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = piece_model(model_file).library
         for batch in batches:
-            ids = library.encode(batch.column("text").to_pylist(), num_threads=1)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "chunk", "chunks")),
-                                              pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "chunk", "chunks", "ids"])
+            yield from _with_ids(batch, (library.encode(text.as_py()) for text in batch.column("text")))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
         for batch in batches:
             matrices, ends = [], []
-            for text, start, end in zip(*(batch.column(c).to_pylist() for c in ("text", "start", "end"))):
+            for row in zip(*(batch.column(c) for c in ("text", "start", "end"))):
+                text, start, end = (value.as_py() for value in row)
                 matrices.append(transfer_matrix(model, text, start, end).ravel())
                 ends.append([j - end for _, j in model.states(text, end)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("chunk"), pa.array(matrices, pa.list_(pa.float64())),
@@ -191,10 +211,8 @@ def encode_documents(docs: DataFrame, model_file: str, size: int = CHUNK) -> Dat
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
         for batch in batches:
-            ids = [model.encode_part(text[start:end]) for text, start, end in
-                   zip(*(batch.column(c).to_pylist() for c in ("text", "start", "end")))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "chunk", "chunks")),
-                                              pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "chunk", "chunks", "ids"])
+            yield from _with_ids(batch, (model.encode_part(text.as_py()[start.as_py():end.as_py()]) for text, start, end in
+                                         zip(*(batch.column(c) for c in ("text", "start", "end")))))
 
     encoded = "doc_id long, chunk int, chunks int, ids array<int>"
     short = counted.filter("chunks = 1").select("doc_id", F.lit(0).alias("chunk"), "chunks", "text").mapInArrow(whole, encoded)
