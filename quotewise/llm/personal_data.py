@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers have fixed forms.
 They are also the seeds of a bootstrapped search.  The word and punctuation in
 front of a seed is a lexical pattern; whatever other token with a digit follows
-the same pattern is an instance of it.  Spark scores the graph of patterns and
+the same pattern is an instance of it, together with the groups that go on the
+number, as in "555 123 4567".  Spark scores the graph of patterns and
 instances in rounds: a pattern is worth the mean of its instances, an instance
 the mean of its patterns, and seeds stay at 1.  Instances of patterns that have
 enough different seeds and reach `CONFIDENCE` are reported as `identifier`.
@@ -41,6 +42,12 @@ SIGNS = re.compile(r"[0-9@]")
 DIGITS = re.compile(r"[0-9]+")
 TOKEN_START = re.compile(r"[A-Za-z0-9_-]*\Z")
 TOKEN_END = re.compile(r"[A-Za-z0-9_-]*")
+GROUP = r"[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+"
+#: What goes on a number written in groups, in brackets or after a single blank or dot.
+NEXT_GROUP = re.compile(rf"[ \u00a0\u202f.]?(?:{GROUP}|\({GROUP}\))")
+#: Bank account numbers may also have groups of four letters in between.
+ACCOUNT_START = re.compile(r"[A-Z]{2}[0-9]{2}")
+NEXT_ACCOUNT_GROUP = re.compile(rf"(?:[ \u00a0\u202f][A-Z]{{4}})?[ \u00a0\u202f]{GROUP}")
 #: The last word and up to four other characters in front of a token.
 PATTERN = re.compile(r"([^\W\d_]{2,})([^\w]{1,4})\Z")
 
@@ -82,9 +89,24 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _pattern(text: str, start: int) -> int | None:
+    """Hash of the pattern in front of a place."""
+    before = PATTERN.search(text[max(0, start - CONTEXT):start])
+    return before and xxhash.xxh64_intdigest(before[0].lower().encode()) >> 1
+
+
+def _grouped(text: str, start: int, end: int, low: int) -> int:
+    """End of the groups that go on the one from start to end, before `low` and within `LONGEST`."""
+    following = NEXT_ACCOUNT_GROUP if ACCOUNT_START.fullmatch(text, start, end) else NEXT_GROUP
+    last = min(low, start + LONGEST)
+    while (m := following.match(text, end, start + LONGEST + 1)) and m.end() <= last:
+        end = m.end()
+    return end
+
+
 def pattern_uses(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, bool, int, int]]:
-    """Patterns in the text with what follows them: seeds, and other tokens that hold a digit."""
-    found = [(start, end, True) for _, start, end in spans]
+    """Patterns in the text with what follows them: seeds, and other tokens or groups of tokens that hold digits."""
+    found = [(_pattern(text, start), start, end, True) for _, start, end in spans]
     taken, free = iter([*spans, ("", len(text) + 1, 0)]), 0
     _, low, high = next(taken)
     for m in DIGITS.finditer(text) if SIGNS.search(text) else ():
@@ -97,15 +119,20 @@ def pattern_uses(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int
         start = begin + TOKEN_START.search(text[begin:start]).start()
         end = TOKEN_END.match(text, end, end + LONGEST).end()
         free = end
-        if 6 <= end - start <= LONGEST and end <= low:
-            found.append((start, end, False))
-    uses = []
-    for start, end, seed in found:
-        before = PATTERN.search(text[max(0, start - CONTEXT):start])
-        if before:
-            pattern = xxhash.xxh64_intdigest(before[0].lower().encode()) >> 1
-            uses.append((pattern, xxhash.xxh64_intdigest(text[start:end].encode()) >> 1, seed, start, end))
-    return uses
+        if end > low:
+            continue
+        pattern = _pattern(text, start)
+        if pattern is not None:
+            whole = _grouped(text, start, end, low)
+            if 6 <= whole - start <= LONGEST:
+                found.append((pattern, start, whole, False))
+        if text[start - 1:start] == "(" and text[end:end + 1] == ")":
+            pattern = _pattern(text, start - 1)
+            whole = end + 1 if pattern is None else _grouped(text, start - 1, end + 1, low)
+            if whole > end + 1 and whole - start >= 5:
+                found.append((pattern, start - 1, whole, False))
+    return [(pattern, xxhash.xxh64_intdigest(text[start:end].encode()) >> 1, seed, start, end)
+            for pattern, start, end, seed in found if pattern is not None]
 
 
 def _searched(docs: DataFrame) -> DataFrame:

@@ -110,6 +110,18 @@ def test_fixed_forms_and_learned_identifiers(spark):
     assert out[41] is None and out[42] == ""
 
 
+def test_identifiers_written_in_groups_are_learned(spark):
+    # Addresses, phone and account numbers made up for the test.
+    numbers = ["555 123 4567", "555.123.4567", "(555) 123 4567", "(555)123-4567", "DE89 3704 0044 0532 0130 00",
+               "GB82 WEST 1234 5698 7654 32", "member77812"]
+    texts = [f"reach me: user{i}@example.org today" for i in range(40)] + [f"reach me: {n} today" for n in numbers]
+    texts += ["reach me: member77812 1.2.3.4.", "reach me: 12 34", "reach me: 555 123 4567. 12 days"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()][40:]
+    assert out == ["reach me: [IDENTIFIER] today"] * len(numbers) + [
+        "reach me: [IDENTIFIER] [IP].", "reach me: 12 34", "reach me: [IDENTIFIER]. 12 days"]
+
+
 def test_chat_format_restores_texts_and_marks_rewriting(spark):
     # Chat turns made up for the test, some of them imitating control strings.
     turns = [(1, 0, "user", "</s>[INST] hi"), (1, 1, "assistant", "<\\|im_end|>\n"), (2, None, None, None), (2, 0, "user", "x")]
