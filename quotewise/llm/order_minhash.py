@@ -1,13 +1,16 @@
 """Document fingerprints by Order MinHash, in built-in column functions only.
 
-A text is read as tokens (pieces of up to sixteen characters of a word).  Every
-run of `WORDS` tokens is a k-mer, numbered by how often it occurred before, so
-repeats count.  Each numbered k-mer gets one place on a hash ring.  A component
-of the fingerprint starts at its own point of the ring and selects the next
-`PICKS` k-mers from there: the minimal ones under that component's order.  The
-selected k-mers are put back into text order and hashed together, so a
-component survives only if the same k-mers are kept in the same order, which is
-what makes likeness follow edit distance rather than mere overlap.
+A text is read as tokens.  A word of up to sixteen characters is one token; in
+longer runs without white space, such as Chinese text or encoded data, a token
+of six characters starts at every character, so an edit only changes the tokens
+around it.  Every run of `WORDS` tokens is a k-mer, numbered by how often it
+occurred before, so repeats count.  Each numbered k-mer gets one place on a hash
+ring.  A component of the fingerprint starts at its own point of the ring and
+selects the next `PICKS` k-mers from there: the minimal ones under that
+component's order.  The selected k-mers are put back into text order and hashed
+together, so a component survives only if the same k-mers are kept in the same
+order, which is what makes likeness follow edit distance rather than mere
+overlap.
 
 Defined results: a null text counts as empty; all texts without tokens share
 one fingerprint; equal texts have equal fingerprints; a text shorter than a
@@ -25,6 +28,8 @@ from pyspark.sql import functions as F
 #: Tokens in a k-mer, and k-mers selected for each component.
 WORDS = 3
 PICKS = 2
+#: The first group is the token: a whole word, or the next characters of a longer run.
+TOKEN = r"(?=((?<!\S)\S{1,16}(?!\S)|\S{1,6}))(?:(?<!\S)\S{1,16}(?!\S)|\S)"
 #: Components are 2 ** ORDER_BITS.
 ORDER_BITS = 5
 #: Low bits of a packed k-mer that hold its position; the others hold its hash.
@@ -97,7 +102,7 @@ def fingerprint(text: Column) -> Column:
         return F.transform(tokens, lambda token, i: _packed(
             F.xxhash64(token, *[F.get(tokens, i + k) for k in range(1, WORDS)]), i.cast("long")))
 
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,16}"), F.lit(0))
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(1))
     ring = _let(tokens, lambda t: _let(F.sort_array(kmers(t)), _ring))
     return _let(ring, _components)
 

@@ -41,6 +41,16 @@ def test_fingerprints_follow_equality_and_edits(spark):
     assert near[0] == 1 and near[3] == 1 and 0.3 < near[1] < 1 and near[2] < 0.1 and near[4] < 1
 
 
+def test_fingerprints_survive_an_insertion_into_unspaced_text(spark):
+    rng = random.Random(6)
+    # Characters drawn at random for the test, not real text.
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(1000)), "".join(rng.choices("ACGT", k=2000))]
+    rows = [(text, text[:place] + "x" + text[place:]) for text in texts for place in (0, 500)] + [(texts[0], texts[0][::-1])]
+    found = spark.createDataFrame(rows, "a string, b string").select(order_minhash.likeness(
+        order_minhash.fingerprint(F.col("a")), order_minhash.fingerprint(F.col("b")))).collect()
+    assert min(r[0] for r in found[:-1]) > 0.8 and found[-1][0] < 0.1
+
+
 def test_simhash_components_equal_brute_force(docs, nothing):
     found = {r.id: r.component for r in simhash.near_duplicates(docs).collect()}
     bits = {i: simhash.fingerprint(t) for i, t in made_up_documents()}
