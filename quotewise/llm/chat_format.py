@@ -7,8 +7,13 @@ different one-letter texts shows where its own text lies inside the span, which
 gives the loss mask.  An output that does not continue the previous one means
 that the template rewrites history, and the turn is marked.
 
+A template sees the whole conversation up to the turn, so the work grows with
+the square of its length, and one conversation is held in memory.  A template
+marked with `turn_by_turn` formats each turn by itself; it is only shown that
+turn, and no conversation is held in memory as a whole.
+
 A conversation leaves as one row per turn, in order; its formatted text is the
-concatenation of `piece`.  No conversation is held in memory as a whole.
+concatenation of `piece`.
 """
 
 from __future__ import annotations
@@ -24,8 +29,6 @@ from pyspark.sql import functions as F
 
 Template = Callable[[list[tuple[str, str]]], str]
 
-#: Turns before the current one that a template is shown at most.
-CONTEXT = 32
 #: Roles whose text the model learns to write.
 LEARNED_ROLES = ("assistant",)
 
@@ -47,6 +50,13 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1\2\3", text)
 
 
+def turn_by_turn(template: Template) -> Template:
+    """Declare that the template's output for several turns is that for each turn alone, joined."""
+    template.turn_by_turn = True
+    return template
+
+
+@turn_by_turn
 def marked_turns(turns: list[tuple[str, str]]) -> str:
     """The default template: every turn between markers, texts escaped."""
     return "".join(f"{START}{escape(role)}{BODY}{escape(text)}{END}" for role, text in turns)
@@ -60,12 +70,10 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 def render_turns(turns: Iterator[tuple[str, str]], template: Template = marked_turns) -> Iterator[tuple[str, int, int, bool]]:
     """For each turn: its piece of the output, where its text lies in the piece, and whether history was rewritten."""
+    alone = getattr(template, "turn_by_turn", False)
     shown: list[tuple[str, str]] = []
     before = ""
     for role, text in turns:
-        if len(shown) > CONTEXT:
-            shown = shown[-1:]
-            before = template(shown)
         now = template([*shown, (role, text)])
         one, other = (template([*shown, (role, letter)]) for letter in "ab")
         kept = len(before) if now.startswith(before) else len(os.path.commonprefix([before, now]))
@@ -73,8 +81,9 @@ def render_turns(turns: Iterator[tuple[str, str]], template: Template = marked_t
         tail = len(one) - head - 1
         text_start = min(max(head - kept, 0), len(now) - kept)
         yield now[kept:], text_start, max(len(now) - tail - kept, text_start), kept < len(before)
-        shown.append((role, text))
-        before = now
+        if not alone:
+            shown.append((role, text))
+            before = now
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns,

@@ -143,6 +143,24 @@ def test_chat_format_restores_texts_and_marks_rewriting(spark):
     assert [r[3] for r in last_only] == [False, True]
 
 
+def test_templates_see_the_whole_conversation():
+    # Chat turns made up for the test.
+    turns = [("system", "be brief"), *[(("user", "assistant")[i % 2], f"text {i}") for i in range(99)]]
+
+    def numbered(shown):
+        return "".join(f"{i} {shown[0][1]} {role}: {text}\n" for i, (role, text) in enumerate(shown))
+
+    def recounted(shown):
+        return f"{len(shown) // 50} {numbered(shown)}"
+
+    found = list(chat_format.render_turns(iter(turns), numbered))
+    assert "".join(r[0] for r in found) == numbered(turns) and not any(r[3] for r in found)
+    assert [piece[low:high] for piece, low, high, _ in found[1:]] == [text for _, text in turns[1:]]
+    assert [i for i, r in enumerate(chat_format.render_turns(iter(turns), recounted)) if r[3]] == [49, 99]
+    alone = list(chat_format.render_turns(iter(turns)))
+    assert alone == list(chat_format.render_turns(iter(turns), lambda shown: chat_format.marked_turns(shown)))
+
+
 def test_token_files_return_every_id(spark, docs, nothing, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "ids"))
     encode = token_ids.encoder(token_ids.default_vocabulary())._library.encode
