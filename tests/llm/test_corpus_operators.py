@@ -101,6 +101,19 @@ def test_embedding_links_equal_brute_force(spark):
     assert {r.id: r.n_links for r in found.collect()} == dict(enumerate([*links.tolist(), *[0] * len(odd)]))
 
 
+def test_embedding_links_across_cells_keep_their_recall(spark):
+    rng = np.random.default_rng(4)
+    base = rng.standard_normal((2 * embedding_links.TILE, 16))
+    vectors = np.concatenate([base, base + 0.42 * rng.standard_normal(base.shape)])
+    assert embedding_links.hash_tables(len(vectors))[0] > 1
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.id: r.n_links for r in embedding_links.linked_embeddings(rows).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert all(found[i] <= n for i, n in enumerate(links))
+    assert sum(found.values()) >= 0.99 * links.sum() > 1000
+
+
 def test_int8_products_miss_no_pair():
     rng = np.random.default_rng(2)
     unit = rng.standard_normal((300, 3))
