@@ -10,6 +10,7 @@ is the score.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -100,12 +101,18 @@ def mixtures(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def learn_languages(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Trigram log-likelihoods (buckets x languages) from rows of doc_id, text and lang.
 
-    Learns from about `most` documents, chosen by a hash of their doc_id.
+    Learns from about `most` documents, chosen by a hash of their doc_id.  They
+    are shared out evenly among the languages; one with fewer keeps them all.
     """
     usable = labelled.filter("text is not null and lang is not null")
-    total = max(usable.select("doc_id").count(), 1)
-    if total > most:
-        usable = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(most / total * (1 << 30)))
+    sizes = sorted((r["count"], r["lang"]) for r in usable.groupBy("lang").count().collect())
+    if sum(n for n, _ in sizes) > most:
+        limits, left = [], most
+        for i, (n, lang) in enumerate(sizes):
+            kept = min(n, max(left / (len(sizes) - i), 1))
+            limits += [F.lit(lang), F.lit(math.ceil(kept / n * (1 << 30)))]
+            left -= kept
+        usable = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.create_map(*limits)[F.col("lang")])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

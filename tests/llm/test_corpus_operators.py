@@ -212,6 +212,12 @@ def test_languages_are_told_apart(spark):
     assert found[90].lang_pred == found[91].lang_pred == language_mixture.UNKNOWN
 
 
+def test_rare_languages_stay_in_the_sample(spark):
+    rows = [(i, "fingle flen", "common") for i in range(400)] + [(400 + i, f"katu {i}", f"rare{i}") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_mixture.learn_languages(docs, 40)[0] == sorted({lang for _, _, lang in rows})
+
+
 def test_piece_encoding_equals_the_library(docs, nothing):
     model = piece_encoding.default_model()
     library = piece_encoding.piece_model(model).library
