@@ -90,10 +90,10 @@ def mixtures(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
     chosen = (np.arange(scores.shape[1]) == single.argmax(axis=1)[:, None]).astype(float)
     best = single.max(axis=1)
     for size in range(2, scores.shape[1] + 1):
+        if (best >= -PENALTY * (size - 1)).all():
+            break  # likelihoods are 0 at most, so no document can gain from here on
         share, likelihood = fitted((rank < size).astype(float))
         better = likelihood - PENALTY * (size - 1) > best
-        if not better.any():
-            break
         chosen[better], best[better] = share[better], (likelihood - PENALTY * (size - 1))[better]
     return chosen
 

@@ -212,6 +212,16 @@ def test_languages_are_told_apart(spark):
     assert found[90].lang_pred == found[91].lang_pred == language_mixture.UNKNOWN
 
 
+def test_mixtures_do_not_depend_on_other_documents():
+    # The first language fits every segment a little, each other one fits a third of them well.
+    three = np.where(np.arange(12)[:, None] % 3 == np.arange(-1, 3), 0.0, -100.0)
+    three[:, 0] = -5
+    two = np.where(np.arange(12)[:, None] % 2 == np.arange(-1, 3), 0.0, -100.0)
+    alone = language_mixture.mixtures(three, np.array([0]))
+    together = language_mixture.mixtures(np.concatenate([three, two]), np.array([0, 12]))
+    assert np.allclose(alone[0], [0, 1 / 3, 1 / 3, 1 / 3]) and np.allclose(together, [alone[0], [0, 0.5, 0.5, 0]])
+
+
 def test_rare_languages_stay_in_the_sample(spark):
     rows = [(i, "fingle flen", "common") for i in range(400)] + [(400 + i, f"katu {i}", f"rare{i}") for i in range(9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
