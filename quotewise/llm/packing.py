@@ -69,7 +69,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOK
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            ids_of = encode(t.as_py() for t in batch.column("text"))
+            ids_of = encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), ids_of):
                 ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
@@ -103,7 +103,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
         best_fit(counts, capacity), "length long, low long, many long, sequence long, offset long")
     ranked = pieces.join(first, ["length", "part"]).withColumn("nth", F.col("nth") + F.col("before"))
     mine = (ranked.length == places.length) & (ranked.nth >= places.low) & (ranked.nth < places.low + places.many)
-    return ranked.join(places, mine).select(
+    return ranked.join(F.broadcast(places), mine).select(
         "doc_id", "piece", "start", ranked.length, "ids_crc32",
         (places.sequence + ranked.nth - places.low).alias("sequence_id"), "offset")
 

@@ -169,7 +169,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None)
                 "first_doc": [doc_ids[0]], "n_ids": [size], "segment": [encode_segment(doc_ids, documents)]})
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(t.as_py() for t in batch.column("text"))):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 doc_ids.append(doc_id)
                 documents.append(np.append(ids, np.uint32(END_ID)))
                 size += len(documents[-1])

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +175,22 @@ def test_templates_see_the_whole_conversation():
     assert alone == list(chat_format.render_turns(iter(turns), lambda shown: chat_format.marked_turns(shown)))
 
 
+def test_token_ids_equal_the_library(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_ids, "KEPT", 500)
+    library = Tokenizer.from_file(token_ids.default_vocabulary())
+    encoder = token_ids.TextEncoder(token_ids.default_vocabulary())
+    rng = random.Random(7)
+    # Made up for the test: parts that meet at every kind of border, special tokens among them.
+    parts = ["a", "The", "é", "ſ", "1", "½", "²", "'s", "'", "'ll", ".", "!!", "|>", "<|endo", "<|endoftext|>", "你好", "😀", "’",
+             " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u3000", "\0", "\u0301"]
+    for _ in range(20):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(200)] + ["a <|endoftext|> b", None]
+        expected = library.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [e.ids for e in expected]
+
+
 def test_token_files_return_every_id(spark, docs, nothing, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "ids"))
     encode = token_ids.encoder(token_ids.default_vocabulary())._library.encode
