@@ -22,6 +22,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from quotewise.llm.batches import text_slices
+
 #: Entries of a store; when it is full, those that were asked for once only go.
 KEPT = 800_000
 #: Bytes of text that are cut into units at a time.
@@ -129,13 +131,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a null text counts as empty."""
-        texts = texts.fill_null("")
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
-        start = 0
-        while start < len(texts):
-            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + TEXT_BYTES, "right")))
-            yield from self._encode_together(texts.slice(start, stop - start))
-            start = stop
+        for part in text_slices(texts, TEXT_BYTES):
+            yield from self._encode_together(part)
 
     def _encode_together(self, texts: pa.Array) -> list[np.ndarray]:
         self._units.make_room()
