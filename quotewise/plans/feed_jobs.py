@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotewise import schemas
 from quotewise.constants import SUBSCRIBED_SYMBOLS
 from quotewise.operators import feeds, rollups
 from quotewise.operators import replay as replay_ops
@@ -23,16 +22,17 @@ def parse_trade_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.envelope_fields(tables.trade_feed(spark, tables_dir))
 
 
-# Readable records: valid UTF-8 text of one JSON object.
+# Readable records: valid UTF-8 text of one JSON object; `action` is the member if it is text.
 READABLE_CTE = """
 r AS (SELECT *, try(decode(value)) AS txt FROM {table}),
-p AS (SELECT *, coalesce(json_valid(txt) AND try(json_type(txt)) = 'OBJECT', false) AS readable FROM r)"""
+j AS (SELECT *, coalesce(json_valid(txt) AND try(json_type(txt)) = 'OBJECT', false) AS readable FROM r),
+p AS (SELECT *, CASE WHEN readable AND json_type(txt, '$.action') = 'VARCHAR' THEN json_extract_string(txt, '$.action') END AS action
+      FROM j)"""
 
 PARSE_TRADE_ENVELOPES_SQL = f"""
 WITH {READABLE_CTE.format(table="trade_feed")}
 SELECT partition, "offset", readable AS parsed,
-       CASE WHEN readable THEN json_extract_string(txt, '$.table') END AS "table",
-       CASE WHEN readable THEN json_extract_string(txt, '$.action') END AS action,
+       CASE WHEN readable AND json_type(txt, '$.table') = 'VARCHAR' THEN json_extract_string(txt, '$.table') END AS "table", action,
        CASE WHEN readable AND json_type(txt, '$.data') = 'ARRAY' THEN json_array_length(txt, '$.data')::INTEGER END AS n_elements
 FROM p
 """
@@ -47,21 +47,20 @@ def filter_trade_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 FILTER_TRADE_MESSAGES_SQL = f"""
 WITH {READABLE_CTE.format(table="trade_feed")}
 SELECT partition, "offset", value FROM p
-WHERE readable AND json_extract_string(txt, '$.action') = 'insert'
+WHERE action = 'insert'
 """
 
 
 def filter_quote_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote records with an action other than partial (updates and deletes pass)."""
-    parsed = feeds.parse_envelopes(tables.quote_feed(spark, tables_dir), schemas.QUOTE_ENVELOPE)
+    parsed = feeds.parse_envelopes(tables.quote_feed(spark, tables_dir))
     return feeds.kept_quote_messages(parsed).select("partition", "offset",
                                                     F.col("env.action").alias("action"), "value")
 
 
 FILTER_QUOTE_MESSAGES_SQL = f"""
 WITH {READABLE_CTE.format(table="quote_feed")}
-SELECT partition, "offset", json_extract_string(txt, '$.action') AS action, value FROM p
-WHERE readable AND json_extract_string(txt, '$.action') IS NOT NULL AND json_extract_string(txt, '$.action') <> 'partial'
+SELECT partition, "offset", action, value FROM p WHERE action <> 'partial'
 """
 
 
@@ -78,7 +77,7 @@ e AS (SELECT partition, "offset", txt, unnest(json_extract(txt, '$.data[*]')) AS
       FROM p WHERE readable AND json_type(txt, '$.data') = 'ARRAY' {where})"""
 
 # Text times without an offset are UTC, whatever the session's zone.
-ISO_SQL = r"""CASE WHEN regexp_full_match(json_extract_string(el, '$.timestamp'),
+ISO_SQL = r"""CASE WHEN json_type(el, '$.timestamp') = 'VARCHAR' AND regexp_full_match(json_extract_string(el, '$.timestamp'),
       '\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
     THEN try_cast(CASE WHEN regexp_matches(json_extract_string(el, '$.timestamp'), '(Z|[+-]\d{2}:\d{2})$')
                        THEN json_extract_string(el, '$.timestamp')
@@ -91,7 +90,7 @@ def _num(field: str, kind: str) -> str:
 
 
 def _str(field: str) -> str:
-    return f"json_extract_string(el, '$.{field}')"
+    return f"CASE WHEN json_type(el, '$.{field}') = 'VARCHAR' THEN json_extract_string(el, '$.{field}') END"
 
 
 EXPLODE_TRADE_ELEMENTS_SQL = f"""
@@ -108,10 +107,10 @@ FROM e
 def normalize_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade elements of insert messages mapped to the trades columns, unvalidated."""
     parsed = feeds.parse_envelopes(tables.trade_feed(spark, tables_dir))
-    return feeds.normalize_trades(feeds.insert_messages(parsed))
+    return feeds.normalize_trades(feeds.insert_messages(parsed)).drop("price")
 
 
-INSERT_ONLY = "AND json_extract_string(txt, '$.action') = 'insert'"
+INSERT_ONLY = "AND action = 'insert'"
 NORMALIZED_TRADES = f"""
 SELECT partition, "offset", position, {_str('trdMatchID')} AS trade_id, {_str('symbol')} AS symbol,
        {_num('foreignNotional', 'DOUBLE')} AS trade_volume, {ISO_SQL} AS currenttimestamp
@@ -125,12 +124,11 @@ WITH {READABLE_CTE.format(table="trade_feed")}, {ELEMENTS_CTE.format(where=INSER
 
 def normalize_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote elements of kept quote messages as symbol, sell (ask), buy (bid), time."""
-    parsed = feeds.parse_envelopes(tables.quote_feed(spark, tables_dir), schemas.QUOTE_ENVELOPE)
+    parsed = feeds.parse_envelopes(tables.quote_feed(spark, tables_dir))
     return feeds.normalize_quotes(feeds.kept_quote_messages(parsed))
 
 
-KEPT_QUOTES = ("AND json_extract_string(txt, '$.action') IS NOT NULL "
-               "AND json_extract_string(txt, '$.action') <> 'partial'")
+KEPT_QUOTES = "AND action <> 'partial'"
 NORMALIZED_QUOTES = f"""
 SELECT partition, "offset", position, {_str('symbol')} AS symbol, {_num('askPrice', 'DOUBLE')} AS sellprice,
        {_num('bidPrice', 'DOUBLE')} AS buyprice, date_trunc('millisecond', {ISO_SQL}) AS currenttimestamp
@@ -161,7 +159,7 @@ SELECT partition, "offset", position, trade_id, reason IS NULL AS valid, reason
 def quarantine_feed_records(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Unreadable records of both topics with a reason, stored in a quarantine folder."""
     rejected = feeds.quarantine(tables.trade_feed(spark, tables_dir)).unionByName(
-        feeds.quarantine(tables.quote_feed(spark, tables_dir), schemas.QUOTE_ENVELOPE))
+        feeds.quarantine(tables.quote_feed(spark, tables_dir)))
     folder = folder or new_work_dir(spark, "quarantine")
     rejected.write.mode("overwrite").partitionBy("topic").parquet(folder)
     stored = sinks.read_parquet_or_empty(spark, folder, QUARANTINE)

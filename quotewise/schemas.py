@@ -1,4 +1,4 @@
-"""Declared schemas of the feed envelopes, elements and stored tables.
+"""Declared schemas of the feed records, elements and stored tables.
 
 Each schema is declared once here and used by readers, parsers and sinks.
 """
@@ -35,18 +35,6 @@ QUOTE_ELEMENT = T.StructType([
 ])
 
 
-def envelope(element: T.StructType) -> T.StructType:
-    """The message envelope {table, action, data[]} around an element type."""
-    return T.StructType([
-        T.StructField("table", T.StringType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("data", T.ArrayType(element)),
-    ])
-
-
-TRADE_ENVELOPE = envelope(TRADE_ELEMENT)
-QUOTE_ENVELOPE = envelope(QUOTE_ELEMENT)
-
 # Raw broker records, as a Kafka source delivers them.
 FEED_RECORD = T.StructType([
     T.StructField("key", T.BinaryType()),

@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 
 # Runtime SQL settings the jobs need.  All are session-scoped and safe to
 # set on a shared session: event times are UTC instants, adaptive execution
-# re-plans joins and splits skewed partitions at runtime.
+# re-plans joins and splits skewed partitions at runtime, and a JSON object that
+# repeats a name is still an object.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -193,7 +193,7 @@ def test_quote_filter_passes_updates_and_deletes(spark):
     msgs = [_record(i, {"table": "quote", "action": a, "data": [quote]}) for i, a in
             enumerate(["insert", "update", "delete", "partial", None])]
     msgs.append(_record(5, {"table": "quote", "data": [quote]}))
-    parsed = feeds.parse_envelopes(spark.createDataFrame(msgs, schemas.FEED_RECORD), schemas.QUOTE_ENVELOPE)
+    parsed = feeds.parse_envelopes(spark.createDataFrame(msgs, schemas.FEED_RECORD))
     kept = sorted(r["offset"] for r in feeds.kept_quote_messages(parsed).collect())
     assert kept == [0, 1, 2]
 

@@ -134,7 +134,7 @@ def test_quote_replay_round_trip(spark, sf001):
     back = encode_quotes(quotes, per_message=50).select(
         F.col("value").cast("binary").alias("value"), F.lit(0).alias("partition"),
         F.monotonically_increasing_id().alias("offset"))
-    parsed = feeds.normalize_quotes(feeds.kept_quote_messages(feeds.parse_envelopes(back, schemas.QUOTE_ENVELOPE)))
+    parsed = feeds.normalize_quotes(feeds.kept_quote_messages(feeds.parse_envelopes(back)))
     got = sorted(map(tuple, parsed.select("symbol", "sellprice", "buyprice", "currenttimestamp").collect()),
                  key=repr)
     want = sorted(map(tuple, quotes.select("symbol", "sellprice", "buyprice",
