@@ -1,8 +1,7 @@
 """Distributions of trade volume and inter-arrival gaps.
 
-Exact quartiles come from order statistics on the range-partitioned
-numbering (no group's values are buffered in one task); approximate ones use
-mergeable quantile sketches aggregated map-side.  Histograms and kernel
+Exact quartiles are selected between the values that a sketch gives, so no
+table is sorted for them; approximate ones are the values of the sketch.  Histograms and kernel
 densities read three scalars (count, min, max) once and then aggregate
 counts per bin or grid point, so only those small tables are shuffled.
 """
@@ -16,47 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewise.operators.joins import join_small
-from quotewise.operators.series import numbered_within_symbol
-from quotewise.operators.ordered import number_rows
+from quotewise.operators.selection import interpolated_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _interpolated(pos0: str, value: str, n: F.Column, q: float) -> F.Column:
-    """Aggregate expression: linear interpolation at 0-based position q * (n - 1),
-    where `n` is a per-row column holding the group's size."""
-    h = F.lit(q) * (n - F.lit(1))
-    lo = F.floor(h)
-    at_lo = F.max(F.when(F.col(pos0) == lo, F.col(value)))
-    at_hi = F.max(F.when(F.col(pos0) == lo + 1, F.col(value)))
-    return at_lo + F.max(h - lo) * (F.coalesce(at_hi, at_lo) - at_lo)
-
-
-def _needed_positions(n: F.Column, qs: Sequence[float]) -> F.Column:
-    """True for the rows a set of interpolated quantiles reads (0-based `_pos0`)."""
-    conds = []
-    for q in qs:
-        lo = F.floor(F.lit(q) * (n - F.lit(1)))
-        conds.append((F.col("_pos0") == lo) | (F.col("_pos0") == lo + 1))
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
-def quartiles_by_symbol(values: DataFrame, value: str = "trade_volume",
-                        qs: Sequence[float] = QUARTILES) -> DataFrame:
-    """Exact interpolated quantiles per symbol, as columns q_0, q_1, ..."""
-    numbered, _ = numbered_within_symbol(values, ("symbol", value, "trade_id"))
-    picked = (numbered.withColumn("_pos0", F.col("sym_position") - F.lit(1))
-              .where(_needed_positions(F.col("_n"), qs)))
-    aggs = [_interpolated("_pos0", value, F.col("_n"), q).alias(f"q_{i}") for i, q in enumerate(qs)]
-    return picked.groupBy("symbol").agg(F.max("_n").alias("n"), *aggs)
-
-
 def fences(values: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Per symbol q1, median, q3 and the box-plot fences."""
-    q = quartiles_by_symbol(values)
+    q = interpolated_quantiles(values, ["symbol"], "trade_volume", QUARTILES)
     iqr = F.col("q_2") - F.col("q_0")
     return q.select("symbol", F.col("q_0").alias("q1"), F.col("q_1").alias("median"),
                     F.col("q_2").alias("q3"),
@@ -113,8 +79,10 @@ def describe(values: DataFrame, value: str = "trade_volume", ts: str = "currentt
                        F.avg(F.unix_micros(ts).cast("decimal(38,0)")).alias("tmean"),
                        F.min(ts).alias("tmin"), F.max(ts).alias("tmax")).first()
     n = stats["n"]
-    vq = _global_quantiles(values, value, n)
-    tq = _global_quantiles(values.withColumn("_us", F.unix_micros(ts)), "_us", n)
+    # Both columns as one column of numbers; doubles hold these microseconds exactly.
+    measured = values.select(F.posexplode(F.array(F.col(value), F.unix_micros(ts).cast("double"))).alias("measure", "value"))
+    found = {r["measure"]: r for r in interpolated_quantiles(measured, ["measure"], "value", QUARTILES).collect()}
+    vq, tq = ([found[m][f"q_{i}"] if m in found else None for i in range(len(QUARTILES))] for m in (0, 1))
 
     def micros(x):
         return None if x is None else int(math.floor(x))
@@ -136,27 +104,6 @@ def describe(values: DataFrame, value: str = "trade_volume", ts: str = "currentt
     return out.select("stat", "trade_volume", ts)
 
 
-def _global_quantiles(values: DataFrame, value: str, n: int,
-                      qs: Sequence[float] = QUARTILES) -> list[float | None]:
-    """Exact interpolated quantiles over all rows, read from global positions."""
-    if not n:
-        return [None] * len(qs)
-    numbered, _ = number_rows(values.where(F.col(value).isNotNull()), [value, "trade_id"])
-    wanted = sorted({p for q in qs for p in (math.floor(q * (n - 1)), math.floor(q * (n - 1)) + 1)
-                     if p < n})
-    picked = {r["position"] - 1: r[value] for r in
-              numbered.where(F.col("position").isin([p + 1 for p in wanted]))
-              .select("position", value).collect()}
-    out = []
-    for q in qs:
-        h = q * (n - 1)
-        lo = math.floor(h)
-        a = picked[lo]
-        b = picked.get(lo + 1, a)
-        out.append(float(a) + (h - lo) * (float(b) - float(a)))
-    return out
-
-
 def histogram(values: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """Equal-width bins over [min, max]; the last bin includes the maximum.
 

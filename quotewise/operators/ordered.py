@@ -171,3 +171,32 @@ def running_sum(numbered: DataFrame, total: int, value: Column | str, out: str,
             .join(F.broadcast(prefix), "_bucket")
             .withColumn(out, F.col("_before") + F.sum("_v").over(spec).cast(sum_type))
             .drop("_bucket", "_v", "_before"))
+
+
+def carry_forward(numbered: DataFrame, total: int, by: str, value: str, out: str,
+                  position: str = "position", partitions: int | None = None) -> DataFrame:
+    """The last non-null `value` at or before each row, among rows with the same `by`.
+
+    Rows with the same `by` must follow each other in position order.  Each
+    bucket of consecutive positions fills its own rows; what it has to hand on,
+    its last row with a value, is one small row per bucket, carried over the
+    buckets on the driver and broadcast back.
+    """
+    spark = numbered.sparkSession
+    size = bucket_rows(total, 0, partitions or shuffle_partitions(spark))
+    bucketed = numbered.withColumn("_bucket", F.floor((F.col(position) - 1) / F.lit(size)).cast("bigint"))
+    ends = (bucketed.where(F.col(value).isNotNull()).groupBy("_bucket")
+            .agg(F.max_by(F.struct(F.col(by).alias("_by"), F.col(value).alias("_held")), position).alias("_end"))
+            .select("_bucket", "_end.*"))
+    last = {row["_bucket"]: row for row in ends.collect()}
+    handed, before = [], None
+    for bucket in range(-(-total // size)):
+        if before is not None:
+            handed.append((bucket, before["_by"], before["_held"]))
+        before = last.get(bucket, before)
+    spec = (Window.partitionBy("_bucket", by).orderBy(position)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = bucketed.join(F.broadcast(spark.createDataFrame(handed, ends.schema)), "_bucket", "left")
+    own = F.last(value, ignorenulls=True).over(spec)
+    handed_on = F.when(F.col("_by").eqNullSafe(F.col(by)), F.col("_held"))
+    return joined.withColumn(out, F.coalesce(own, handed_on)).drop("_bucket", "_by", "_held")
