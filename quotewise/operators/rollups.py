@@ -29,6 +29,19 @@ def hourly_rollup(trades: DataFrame, ts: str = "currenttimestamp") -> DataFrame:
                  F.sum("trade_volume").alias("total_trade_volume")))
 
 
+def late_corrections(trades: DataFrame) -> DataFrame:
+    """Figures per symbol and hour: those that a job at the end of the hour saw, and the final ones.
+
+    `trades` has the broker's time of arrival as `arrived`; `complete_at` is that of the last trade.
+    """
+    hour = F.date_trunc("hour", "currenttimestamp")
+    seen = F.col("arrived") < hour + F.expr("interval 1 hour")
+    volume = F.col("trade_volume")
+    return trades.groupBy("symbol", hour.alias("hour_start")).agg(
+        F.count_if(seen).alias("first_count"), F.coalesce(F.sum(F.when(seen, volume)), F.lit(0.0)).alias("first_volume"),
+        F.count(F.lit(1)).alias("final_count"), F.sum(volume).alias("final_volume"), F.max("arrived").alias("complete_at"))
+
+
 def last_closed_hour(trades: DataFrame, as_of: dt.datetime,
                      ts: str = "currenttimestamp") -> DataFrame:
     """The rollup of [H - 1 hour, H), H = as_of cut to the hour."""

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from quotewise import schemas
 from quotewise.operators import feeds
-from quotewise.session import shuffle_partitions
+from quotewise.session import shared_root, shuffle_partitions
 
 HOUR_PARTITION = "hour"
 DATE_PARTITION = "date"
@@ -36,6 +36,21 @@ def write_hourly_stats(stats: DataFrame, target: str) -> None:
      .parquet(target))
 
 
+def fixed(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def correct_hourly_stats(corrections: DataFrame, target: str) -> None:
+    """Replace the rows held for some symbols and hours; other hours aren't written, other symbols keep their rows."""
+    corrections = fixed(corrections)
+    keys = ["symbol", "hour_start"]
+    held = read_hourly_stats(corrections.sparkSession, target)
+    touched = held.join(corrections.select("hour_start").distinct(), "hour_start", "left_semi").join(corrections, keys, "left_anti")
+    write_hourly_stats(fixed(touched.select(*corrections.columns).unionByName(corrections)), target)
+
+
 HOUR_FORMAT = "yyyy-MM-dd'T'HH"
 
 

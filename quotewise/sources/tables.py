@@ -15,6 +15,8 @@ from quotewise.session import prepare
 
 TRADE_FEED = "trade_feed"
 QUOTE_FEED = "quote_feed"
+QUOTE_FEED_SPLIT = "quote_feed_split"
+HISTORY_RESETS = "history_resets"
 TRADES = "historical_trades"
 PRICE_UPDATES = "price_updates"
 HOURLY_STATS = "symbol_stats_last_hour"

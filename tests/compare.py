@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("trade_feed", "quote_feed", "historical_trades", "price_updates",
+TABLES = ("trade_feed", "quote_feed", "quote_feed_split", "historical_trades", "price_updates",
           "symbol_stats_last_hour", "trade_csv", "current_price")
 
 
