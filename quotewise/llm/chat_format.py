@@ -56,7 +56,6 @@ def turn_by_turn(template: Template) -> Template:
     return template
 
 
-@turn_by_turn
 def marked_turns(turns: list[tuple[str, str]]) -> str:
     """The default template: every turn between markers, texts escaped."""
     return "".join(f"{START}{escape(role)}{BODY}{escape(text)}{END}" for role, text in turns)

@@ -11,7 +11,6 @@ is the score.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,6 @@ ROUNDS = 15
 SLICE = 1 << 20
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters read as blanks.
 LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -163,7 +161,7 @@ def identify_languages(docs: DataFrame, languages: list[str], table: np.ndarray)
 
             for place, text in enumerate(batch.column("text")):
                 text = text.as_py()
-                if languages and text and LETTER.search(text):
+                if languages and text and any(map(str.isalpha, text)):
                     places.append(place)
                     texts.append(_padded(text))
                     size += len(texts[-1])

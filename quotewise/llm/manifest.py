@@ -170,8 +170,8 @@ def build_manifest(rows: DataFrame) -> DataFrame:
     branches = saved(exchange(blocks.select(
         F.col("branch").alias("tree"), F.col("block").alias("node"), folded(F.col("digest"), F.col("alone")).alias("digest"))))
     ranked, _ = number_rows(branches.filter("node = 0").select(F.col("tree").alias("branch"), "top"), ["branch"], "rank")
-    ranked = saved(ranked)
-    roots = exchange(ranked.select(F.lit(0).alias("tree"), (F.col("rank") - 1).alias("node"), F.col("top").alias("digest")))
+    ranked = saved(ranked.withColumn("tree", F.lit("root")))
+    roots = exchange(ranked.select("tree", (F.col("rank") - 1).alias("node"), F.col("top").alias("digest")))
     above = (blocks.join(branches.select(F.col("tree").alias("branch"), F.col("node").alias("block"),
                                          F.col("top").alias("subroot"), F.col("proof").alias("middle")), ["branch", "block"])
              .join(ranked.select("branch", "rank"), "branch")

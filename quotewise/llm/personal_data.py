@@ -4,10 +4,16 @@ E-mail addresses, IP addresses, card numbers and phone numbers have fixed forms.
 They are also the seeds of a bootstrapped search.  The word and punctuation in
 front of a seed is a lexical pattern; whatever other token with a digit follows
 the same pattern is an instance of it, together with the groups that go on the
-number, as in "555 123 4567".  Spark scores the graph of patterns and
-instances in rounds: a pattern is worth the mean of its instances, an instance
-the mean of its patterns, and seeds stay at 1.  Instances of patterns that have
-enough different seeds and reach `CONFIDENCE` are reported as `identifier`.
+number, as in "555 123 4567".
+
+Spark scores the graph of patterns and instances in rounds.  A pattern scores
+the share of its instances that are known to be personal, so every unknown one
+speaks against it, and it is trusted from `CONFIDENCE` on with at least `SEEDS`
+known ones.  An instance becomes known if at least half of the patterns it
+follows are trusted, so a date or version that turns up everywhere doesn't.
+Known instances count for further patterns, until a round finds nothing new.
+What follows a trusted pattern, and every known instance, is reported as
+`identifier`.
 """
 
 from __future__ import annotations
@@ -25,11 +31,10 @@ from quotewise.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "identifier"
-#: Different seeds a pattern needs, the score it needs, and rounds of scoring.
+#: Different known instances a pattern needs, and the share of them among all.
 SEEDS = 5
 CONFIDENCE = 0.8
-ROUNDS = 3
-#: Longest identifier, and characters in front of it that are searched for a pattern.
+#: Longest number written in groups, and characters in front of an identifier that are searched for a pattern.
 LONGEST = 64
 CONTEXT = 24
 
@@ -40,7 +45,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGNS = re.compile(r"[0-9@]")
 DIGITS = re.compile(r"[0-9]+")
-TOKEN_START = re.compile(r"[A-Za-z0-9_-]*\Z")
+TOKEN = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-"
 TOKEN_END = re.compile(r"[A-Za-z0-9_-]*")
 GROUP = r"[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+"
 #: What goes on a number written in groups, in brackets or after a single blank or dot.
@@ -115,16 +120,15 @@ def pattern_uses(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int
             continue
         while high and high <= start:
             _, low, high = next(taken)
-        begin = max(free, start - LONGEST)
-        start = begin + TOKEN_START.search(text[begin:start]).start()
-        end = TOKEN_END.match(text, end, end + LONGEST).end()
+        start = free + len(text[free:start].rstrip(TOKEN))
+        end = TOKEN_END.match(text, end).end()
         free = end
         if end > low:
             continue
         pattern = _pattern(text, start)
         if pattern is not None:
             whole = _grouped(text, start, end, low)
-            if 6 <= whole - start <= LONGEST:
+            if whole - start >= 6:
                 found.append((pattern, start, whole, False))
         if text[start - 1:start] == "(" and text[end:end + 1] == ")":
             pattern = _pattern(text, start - 1)
@@ -154,18 +158,20 @@ def _searched(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, f"doc_id long, spans {SPAN}, uses {USE}")
 
 
-def confident_patterns(uses: DataFrame) -> DataFrame:
-    """Patterns that lead to personal data, from rows of pattern, instance and seed."""
-    graph = uses.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    seeded = graph.filter("seed").groupBy("pattern").count().filter(F.col("count") >= SEEDS).select("pattern")
-    graph = saved(graph.join(seeded, "pattern", "left_semi"))
-    scored = graph.withColumn("score", F.col("seed").cast("double"))
-    for _ in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("worth"))
-        instances = graph.join(patterns, "pattern").groupBy("instance").agg(
-            F.when(F.max("seed"), 1.0).otherwise(F.avg("worth")).alias("score"))
-        scored = saved(graph.join(instances, "instance"))
-    return scored.groupBy("pattern").agg(F.avg("score").alias("score")).filter(F.col("score") >= CONFIDENCE)
+def learn(uses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Trusted patterns and known instances, from rows of pattern, instance and seed."""
+    graph = saved(uses.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
+    known = saved(graph.filter("seed").select("instance").distinct())
+    trusted, before = None, -1
+    while (now := known.count()) > before:
+        before = now
+        marked = graph.join(known.withColumn("known", F.lit(1)), "instance", "left")
+        trusted = saved(marked.groupBy("pattern").agg(F.count("known").alias("known"), F.count("*").alias("all"))
+                        .filter((F.col("known") >= SEEDS) & (F.col("known") >= CONFIDENCE * F.col("all"))).select("pattern"))
+        share = F.count("good") / F.count("*")
+        known = saved(graph.join(trusted.withColumn("good", F.lit(1)), "pattern", "left").groupBy("instance")
+                      .agg(F.max("seed").alias("seed"), share.alias("share")).filter("seed or share >= 0.5").select("instance"))
+    return trusted, known
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -176,7 +182,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     searched = saved(_searched(docs))
     uses = searched.select("doc_id", F.inline("uses"))
-    learned = (uses.filter("not seed").join(confident_patterns(uses), "pattern", "left_semi").groupBy("doc_id")
+    trusted, known = learn(uses)
+    learned = (uses.filter("not seed").join(trusted.withColumn("after", F.lit(1)), "pattern", "left")
+               .join(known.withColumn("itself", F.lit(1)), "instance", "left")
+               .filter("after = 1 or itself = 1").groupBy("doc_id")
                .agg(F.collect_list(F.struct(F.lit(LEARNED).alias("kind"), "start", "end")).alias("learned")))
     order = {kind: i for i, kind in enumerate((*KINDS, LEARNED))}
     rank = F.create_map(*[F.lit(x) for item in order.items() for x in item])

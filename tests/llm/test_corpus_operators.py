@@ -134,6 +134,20 @@ def test_fixed_forms_and_learned_identifiers(spark):
     assert out[41] is None and out[42] == ""
 
 
+def test_other_numbers_speak_against_a_pattern(spark):
+    # Addresses, build numbers and keys made up for the test.
+    key = "k3y" * 60
+    texts = [f"sent from: user{i}@example.org" for i in range(10)] + [f"built from: build-{i}77" for i in range(18)]
+    texts += [f"please mail: user{i}@example.org" for i in range(40)] + ["please mail: member77812", f"please mail: {key}"]
+    texts += ["the account: member77812", f"the account: {key}", "the account: 2024-01-05", "please mail: 2024-01-05"]
+    texts += [f"{word} 2024-01-05" for word in ("on", "since", "until", "before")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()]
+    assert out[:10] == ["sent from: [EMAIL]"] * 10 and out[10:28] == texts[10:28]
+    assert out[68:] == ["please mail: [IDENTIFIER]"] * 2 + ["the account: [IDENTIFIER]"] * 2 + [
+        texts[72], "please mail: [IDENTIFIER]", *texts[74:]]
+
+
 def test_identifiers_written_in_groups_are_learned(spark):
     # Addresses, phone and account numbers made up for the test.
     numbers = ["555 123 4567", "555.123.4567", "(555) 123 4567", "(555)123-4567", "DE89 3704 0044 0532 0130 00",
@@ -222,7 +236,7 @@ def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     words = {"aa": ["katu", "kata", "tuka"], "bb": ["fingle", "flen", "gelf"]}
     rows = [(i, " ".join(rng.choices(words[lang], k=40)), lang) for i in range(60) for lang in [("aa", "bb")[i % 2]]]
-    docs = spark.createDataFrame(rows + [(90, None, "aa"), (91, "12 !", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(90, None, "aa"), (91, "12 ½ ² !", None)], "doc_id long, text string, lang string")
     model = language_mixture.learn_languages(docs.filter("doc_id < 40"))
     found = {r.doc_id: r for r in language_mixture.identify_languages(docs, *model).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows)
