@@ -113,6 +113,12 @@ def test_embedding_links_across_cells_keep_their_recall(spark):
     links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     assert all(found[i] <= n for i, n in enumerate(links))
     assert sum(found.values()) >= 0.99 * links.sum() > 1000
+    exact = embedding_links.linked_embeddings(rows, recall=1).collect()
+    assert {r.id: r.n_links for r in exact} == dict(enumerate(links.tolist()))
+    component, neighbours = np.arange(len(links)), np.nonzero(unit @ unit.T >= 0.9)
+    for _ in range(50):
+        np.minimum.at(component, neighbours[0], component[neighbours[1]])
+    assert {r.id: r.component for r in exact} == dict(enumerate(component.tolist()))
 
 
 def test_int8_products_miss_no_pair():
