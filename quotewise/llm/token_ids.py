@@ -25,9 +25,9 @@ import pyarrow.compute as pc
 from quotewise.llm.batches import text_slices
 
 #: Entries of a store; when it is full, those that were asked for once only go.
-KEPT = 800_000
+KEPT = 400_000
 #: Bytes of text that are cut into units at a time.
-TEXT_BYTES = 8_000_000
+TEXT_BYTES = 3_000_000
 #: Letters and digits that every Unicode version classes alike, and characters that need the library's own classes.
 LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 DIGITS = "0-9²³¹¼-¾"
