@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewise import schemas
 from quotewise.constants import (DEFAULT_AS_OF, FALLBACK_SYMBOLS, LEGACY_SHIFT_HOURS,
                                  SUBSCRIBED_SYMBOLS)
 from quotewise.functions import timeparts as tp
@@ -15,7 +16,8 @@ from quotewise.operators import profile, reports
 from quotewise.operators import timeframes as tf
 from quotewise.operators.trades import dedupe_trades as distinct_trades
 from quotewise.operators.trades import filter_symbols as keep_symbols
-from quotewise.sources import tables
+from quotewise.session import new_work_dir
+from quotewise.sources import sinks, snapshots, tables
 
 DISTINCT_TRADES = "(SELECT DISTINCT ON (trade_id) * FROM historical_trades)"
 
@@ -271,3 +273,46 @@ FROM historical_trades
 WHERE symbol = 'XBTUSDT'
   AND currenttimestamp >= TIMESTAMPTZ '2024-01-30 12:29:00+00' AND currenttimestamp < TIMESTAMPTZ '2024-01-30 12:34:00+00'
 """
+
+
+def archive_trades(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, retention_days: int = 14,
+                   table: str | None = None, archive: str | None = None) -> DataFrame:
+    """Store each trade once, move the days before the retention period to the archive, and report what is stored per day.
+
+    The first run takes the stored trades, later ones the compacted table.  Old
+    days reach the archive before a new version of the table is published without
+    them: readers see one version or the other, and an interrupted run loses
+    nothing.  A run that finds nothing to do writes nothing.
+    """
+    table, archive = table or new_work_dir(spark, "trades"), archive or new_work_dir(spark, "trades_archive")
+    cutoff = tp.floor_to(as_of, "hour").replace(hour=0) - dt.timedelta(days=retention_days)
+    version = snapshots.latest_version(spark, table, schema=schemas.TRADES)
+    stored = tables.trades(spark, tables_dir) if version is None else snapshots.read_version(spark, table, version, schemas.TRADES)
+    columns = schemas.TRADES.fieldNames()
+    counted = sinks.fixed(stored.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")))
+    old = F.col("currenttimestamp") < tp.ts_lit(cutoff)
+    found = counted.agg(F.count_if(old).alias("old"), F.sum(F.col("copies") - 1).alias("repeats")).first()
+    if found["old"]:
+        sinks.archive_trades(counted.where(old), archive)
+    if version is None or found["old"] or found["repeats"]:
+        kept = counted.where(~old).select(*columns).withColumn("day", F.to_date("currenttimestamp"))
+        snapshots.write_whole_version(kept.hint("rebalance", "day").drop("day"), table, (version or 0) + 1)
+
+    day = F.to_date("currenttimestamp").alias("day")
+    now = snapshots.read_version(spark, table, snapshots.latest_version(spark, table, schema=schemas.TRADES), schemas.TRADES)
+    both = now.select(day, F.lit(False).alias("archived"), "trade_volume").union(
+        sinks.read_archive(spark, archive).select(day, F.lit(True), "trade_volume"))
+    repeats = counted.groupBy(day).agg(F.sum(F.col("copies") - 1).alias("repeats_removed"))
+    return (both.groupBy("day").agg(F.max("archived").alias("archived"), F.count(F.lit(1)).alias("trades"),
+                                    F.sum("trade_volume").alias("total_trade_volume"))
+            .join(repeats, "day", "left")
+            .select("day", "archived", "trades", F.coalesce("repeats_removed", F.lit(0)).alias("repeats_removed"), "total_trade_volume"))
+
+
+ARCHIVE_TRADES_SQL = """
+SELECT timezone('UTC', currenttimestamp)::DATE AS day, timezone('UTC', currenttimestamp)::DATE < DATE '2024-01-16' AS archived,
+       count(*)::BIGINT AS trades, sum(copies - 1)::BIGINT AS repeats_removed, sum(trade_volume) AS total_trade_volume
+FROM (SELECT trade_id, any_value(trade_volume) AS trade_volume, any_value(currenttimestamp) AS currenttimestamp, count(*) AS copies
+      FROM historical_trades GROUP BY trade_id)
+GROUP BY ALL
+"""

@@ -76,6 +76,25 @@ def append_trades(trades: DataFrame, target: str) -> None:
      .write.mode("append").partitionBy(DATE_PARTITION).parquet(target))
 
 
+def archive_trades(trades: DataFrame, archive: str) -> None:
+    """Add trades to an archive with a folder per day; those that it holds already are left out.
+
+    Nothing in the archive is replaced, so an interrupted run can simply be repeated.
+    """
+    dated = trades.select(*schemas.TRADES.fieldNames(), F.to_date("currenttimestamp").alias(DATE_PARTITION))
+    days = [row[0] for row in dated.select(DATE_PARTITION).distinct().collect()]
+    held = read_archive(trades.sparkSession, archive).where(F.col(DATE_PARTITION).isin(days)) if days else None
+    if held is not None:
+        new = dated.join(held.select(DATE_PARTITION, "trade_id"), [DATE_PARTITION, "trade_id"], "left_anti")
+        # Full files for busy days, one file for others.
+        new.hint("rebalance", DATE_PARTITION).write.mode("append").partitionBy(DATE_PARTITION).parquet(archive)
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The archived trades with their `date`; a filter on it reads the folders of those days only."""
+    return read_parquet_or_empty(spark, archive, T.StructType([*schemas.TRADES.fields, T.StructField(DATE_PARTITION, T.DateType())]))
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows stored at `path` with a declared schema; empty when nothing was written."""
     try:

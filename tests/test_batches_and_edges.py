@@ -64,10 +64,11 @@ def test_nan_text_is_no_volume(spark):
     assert [r.trade_volume for r in rows] == [None, 2.0]
 
 
-def test_plain_text_reads_back_as_the_same_double(spark):
-    values = [2e21, 1.5e20, 1e-20, 8.022650611681835e-05, -1.25e9, 12345678.5, 10.0, 0.0]
+def test_text_of_doubles_is_the_shortest(spark):
+    values = [2e21, 1.5e20, 1e16, 1.25e100, 9999999999999998.0, 1e-20, 8.022650611681835e-05, 1.5e-05, 0.0001, 0.00012, -1.25e9,
+              12345678.5, 10.0, 0.0, -3e-7]
     texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(plain_double_text(F.col("v"))).collect()]
-    assert [float(t) for t in texts] == values and not any("E" in t for t in texts)
+    assert texts == [repr(v) for v in values]
 
 
 def test_padded_cells_load(spark):

@@ -5,8 +5,8 @@ import json
 
 from quotewise import schemas
 from quotewise.operators import delivery
-from quotewise.plans import market_jobs
-from quotewise.sources import sinks
+from quotewise.plans import market_jobs, trade_queries
+from quotewise.sources import sinks, snapshots, tables
 
 
 def test_corrections_replace_only_what_changed(spark, sf001, tmp_path):
@@ -36,3 +36,22 @@ def test_delivery_figures(spark, monkeypatch):
     found = delivery.delivery_report(spark.createDataFrame(rows, schemas.FEED_RECORD).repartition(3)).collect()
     # Offsets 7, 8 and 10 to 39 are lost; three messages are equal; two elements took 60 and -30 seconds.
     assert [tuple(r) for r in found] == [("trades", dt.date(2024, 1, 5), 7, 1, 2, 32, -30.0, 60.0)]
+
+
+def test_archive_holds_every_trade_once(spark, sf001, tmp_path):
+    table, archive = str(tmp_path / "table"), str(tmp_path / "archive")
+    distinct = {tuple(r) for r in tables.trades(spark, sf001).distinct().collect()}
+
+    def run(as_of):
+        report = trade_queries.archive_trades(spark, sf001, as_of=as_of, table=table, archive=archive).collect()
+        kept = snapshots.read_latest(spark, table, schemas.TRADES).collect()
+        moved = sinks.read_archive(spark, archive).drop("date").collect()
+        assert len(kept) + len(moved) == len(distinct) and {tuple(r) for r in kept + moved} == distinct
+        assert sum(r.trades for r in report) == len(distinct) and sum(r.trades for r in report if r.archived) == len(moved)
+        return len(moved), sum(r.repeats_removed for r in report), snapshots.latest_version(spark, table)
+
+    middle, end = dt.datetime(2024, 1, 30, 12), dt.datetime(2024, 4, 1)
+    moved, repeats, version = run(middle)
+    assert 0 < moved < len(distinct) and repeats > 0
+    assert run(middle) == (moved, 0, version)
+    assert run(end)[0] == len(distinct) and run(end) == (len(distinct), 0, version + 1)
