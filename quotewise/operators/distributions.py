@@ -157,13 +157,12 @@ def kernel_density(values: DataFrame, col: str, points: int = 200, bins: int = 5
     h = sd * n ** (-1 / 5)
     step = (hi - lo) / (points - 1)
     norm = n * h * math.sqrt(2 * math.pi)
-    grouped = present.groupBy("v").agg(F.count(F.lit(1)).alias("m"))
     first = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(_KERNEL_REACH * h) - F.lit(lo)) / F.lit(step)))
     last = F.least(F.lit(points - 1), F.floor((F.col("v") + F.lit(_KERNEL_REACH * h) - F.lit(lo)) / F.lit(step)))
-    reach = grouped.select("v", "m", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"))
+    reach = present.select("v", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"))
     grid_x = F.when(F.col("point") == points - 1, F.lit(hi)).otherwise(F.lit(lo) + F.col("point") * F.lit(step))
     z = (grid_x - F.col("v")) / F.lit(h)
-    sums = reach.groupBy("point").agg(F.sum(F.col("m") * F.exp(-z * z / F.lit(2.0))).alias("_k"))
+    sums = reach.groupBy("point").agg(F.sum(F.exp(-z * z / F.lit(2.0))).alias("_k"))
     grid = spark.range(points).select(F.col("id").cast("int").alias("point"))
     dens = F.coalesce(F.col("_k"), F.lit(0.0)) / F.lit(norm)
     return (grid.join(sums, "point", "left")

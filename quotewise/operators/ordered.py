@@ -14,10 +14,10 @@ single task.  The helpers here keep the work spread out:
    next one (and the first `lookahead` rows into the previous one), so a
    window that reaches a bounded number of rows back or ahead (a lag, a
    lead, a 50-row mean) runs per bucket and equals the global window.
-3. `running_sum` adds, to a per-bucket running sum, the sum of all earlier
+3. `running_sums` adds, to a per-bucket running sum, the sum of all earlier
    buckets, taken from a table with one row per bucket.
 
-Integer sums stay integers and decimal sums stay exact.
+Running sums are of whole numbers, so they are exact.
 
 Every broadcast table here has one row per partition or bucket, a bound
 fixed by the partition count, not by the data.
@@ -30,7 +30,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotewise.session import shared_root, shuffle_partitions
 
@@ -137,40 +136,29 @@ def rolling_mean_by_position(numbered: DataFrame, total: int, value: str, n: int
     return spread.where(~F.col("_copy")).drop("_bucket", "_copy")
 
 
-def running_sum(numbered: DataFrame, total: int, value: Column | str, out: str,
-                position: str = "position", partitions: int | None = None) -> DataFrame:
-    """Cumulative sum of `value` in position order (exact for decimals).
+def running_sums(numbered: DataFrame, total: int, values: dict[str, Column],
+                 position: str = "position", partitions: int | None = None) -> DataFrame:
+    """Cumulative sums of whole numbers in position order, one column per entry of `values`.
 
     Each bucket of consecutive positions sums its own rows with a window;
-    the sum of all earlier buckets comes from one small row per bucket,
+    the sums of all earlier buckets come from one small row per bucket,
     added up on the driver and broadcast back.
     """
     spark = numbered.sparkSession
-    parts = partitions or shuffle_partitions(spark)
-    size = bucket_rows(total, 0, parts)
-    val = F.col(value) if isinstance(value, str) else value
-    with_bucket = (numbered
-                   .withColumn("_v", val)
+    size = bucket_rows(total, 0, partitions or shuffle_partitions(spark))
+    with_bucket = (numbered.withColumns(values)
                    .withColumn("_bucket", F.floor((F.col(position) - 1) / F.lit(size)).cast("bigint")))
-    per_bucket = with_bucket.groupBy("_bucket").agg(F.sum("_v").alias("_s"))
-    sum_type = per_bucket.schema["_s"].dataType
-    if isinstance(sum_type, T.DecimalType):
-        # Adding two decimals takes one more digit; left without room, Spark would drop a decimal place.
-        sum_type = T.DecimalType(min(sum_type.precision, 37), sum_type.scale)
-    zero = decimal.Decimal(0) if isinstance(sum_type, T.DecimalType) else 0
-    before, acc = [], zero
-    for bucket, bucket_sum in sorted((r["_bucket"], r["_s"]) for r in per_bucket.collect()):
-        before.append((bucket, acc))
-        with decimal.localcontext(prec=76):
-            acc = acc + (bucket_sum if bucket_sum is not None else zero)
-    prefix = spark.createDataFrame(before, T.StructType([
-        T.StructField("_bucket", T.LongType()), T.StructField("_before", sum_type)]))
+    per_bucket = with_bucket.groupBy("_bucket").agg(*(F.sum(name).alias(name) for name in values))
+    before, so_far = [], [0] * len(values)
+    for bucket, *sums in sorted(per_bucket.collect()):
+        before.append((bucket, *map(decimal.Decimal, so_far)))
+        so_far = [a + int(b or 0) for a, b in zip(so_far, sums)]
+    prefix = spark.createDataFrame(before, "_bucket bigint" + "".join(f", _before_{name} decimal(38,0)" for name in values))
     spec = (Window.partitionBy("_bucket").orderBy(position)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (with_bucket
-            .join(F.broadcast(prefix), "_bucket")
-            .withColumn(out, F.col("_before") + F.sum("_v").over(spec).cast(sum_type))
-            .drop("_bucket", "_v", "_before"))
+    return (with_bucket.join(F.broadcast(prefix), "_bucket")
+            .withColumns({name: F.col(f"_before_{name}") + F.sum(name).over(spec) for name in values})
+            .drop("_bucket", *prefix.columns))
 
 
 def carry_forward(numbered: DataFrame, total: int, by: str, value: str, out: str,

@@ -17,12 +17,13 @@ def encode_envelopes(rows: DataFrame, element: Column, table: str, action: str =
     `per_message` rows, each row becoming one element.
 
     Messages group neighbouring rows of the same task, so the grouping
-    shuffle moves bounded groups, never a whole symbol or hour.
+    shuffle moves bounded groups, never a whole symbol or hour.  Rows are sorted
+    within tasks first: a task that runs again builds the same messages.
     """
     if per_message < 1:
         raise ValueError("per_message must be at least 1")
     rid = F.monotonically_increasing_id()
-    keyed = rows.select(
+    keyed = rows.sortWithinPartitions(*rows.columns).select(
         F.shiftright(rid, _LOCAL_BITS).alias("_task"),
         F.floor(rid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) / F.lit(per_message)).alias("_slot"),
         element.alias("el"))

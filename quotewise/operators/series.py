@@ -8,22 +8,17 @@ puts the table into one task.
 
 from __future__ import annotations
 
-import decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewise.operators.exact_sums import as_double, exact_parts, exceeds_share, part_exponents
 from quotewise.operators.joins import join_small
 from quotewise.operators.ordered import (lag_by_position, number_rows,
-                                         rolling_mean_by_position, running_sum)
+                                         rolling_mean_by_position, running_sums)
 
 TIME_ORDER = ("currenttimestamp", "trade_id")
 SYMBOL_TIME_ORDER = ("symbol", "currenttimestamp", "trade_id")
 
-# Exact decimals of volumes and their sums, so shares reach exactly 1.
-VOLUME_TYPE = "decimal(30,16)"
-SUM_TYPE = "decimal(37,16)"
-
 
 def trades_by_time(trades: DataFrame) -> tuple[DataFrame, int]:
     """Trades numbered from 1 by (time, trade_id); returns the row count too."""
@@ -54,7 +49,7 @@ def seconds_between(later: str, earlier: str) -> F.Column:
 
 def interarrival_times(trades: DataFrame) -> DataFrame:
     """Seconds since the previous trade of any symbol; null for the first."""
-    numbered, total = trades_by_time(trades.withColumn("_us", F.unix_micros("currenttimestamp")))
+    numbered, total = trades_by_time(trades.select("trade_id", "currenttimestamp", F.unix_micros("currenttimestamp").alias("_us")))
     lagged = lag_by_position(numbered, total, ["_us"])
     return lagged.select("trade_id", "position", "currenttimestamp",
                          seconds_between("_us", "prev__us").alias("time_diff"))
@@ -62,7 +57,7 @@ def interarrival_times(trades: DataFrame) -> DataFrame:
 
 def interarrival_by_symbol(trades: DataFrame) -> DataFrame:
     """Seconds since the previous trade of the same symbol; null for its first."""
-    with_us = trades.withColumn("_us", F.unix_micros("currenttimestamp"))
+    with_us = trades.select("trade_id", "symbol", "currenttimestamp", F.unix_micros("currenttimestamp").alias("_us"))
     numbered, total = numbered_within_symbol(with_us)
     lagged = lag_by_position(numbered, total, ["_us"])
     gap = F.when(F.col("sym_position") > 1, seconds_between("_us", "prev__us"))
@@ -93,53 +88,55 @@ def rolling_mean_by_symbol(trades: DataFrame, n: int = 50) -> DataFrame:
                       F.when(F.col("sym_position") >= n, F.col("_mean")).alias("rolling_mean"))
 
 
+def _volume_parts(trades: DataFrame) -> dict[str, F.Column]:
+    """Columns that hold the exact parts of each volume; shares of their sums reach exactly 1."""
+    parts = exact_parts("trade_volume", part_exponents(trades, "trade_volume"))
+    return {f"_part{i}": part for i, part in enumerate(parts)}
+
+
 def lorenz_curve(trades: DataFrame) -> DataFrame:
     """Per symbol, x = i / n against y = share of volume in the i smallest trades.
 
     One running sum runs over all trades in (symbol, volume) order; each
     symbol's curve subtracts the volume of the symbols before it, taken from
-    a small table with one row per symbol.
+    a small table with one row per symbol.  Volumes that are null, NaN or
+    infinite count as 0.
     """
-    numbered, total = number_rows(trades, ["symbol", "trade_volume", "trade_id"])
-    vol = F.col("trade_volume").cast(VOLUME_TYPE)
+    numbered, total = number_rows(trades.select("symbol", "trade_volume", "trade_id"), ["symbol", "trade_volume", "trade_id"])
+    parts = _volume_parts(numbered)
     earlier = Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
     per_symbol = (numbered.groupBy("symbol")
                   .agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_n"),
-                       F.sum(vol).cast(SUM_TYPE).alias("_total"))
-                  .withColumn("_base", F.coalesce(F.sum("_total").over(earlier).cast(SUM_TYPE),
-                                                  F.lit(0).cast(SUM_TYPE))))
-    cum = running_sum(numbered, total, vol, "_cum")
-    joined = join_small(cum, per_symbol, "symbol")
+                       *(F.sum(part).alias(f"_total{p}") for p, part in parts.items()))
+                  .withColumns({f"_base{p}": F.coalesce(F.sum(f"_total{p}").over(earlier), F.lit(0)) for p in parts}))
+    joined = join_small(running_sums(numbered, total, parts), per_symbol, "symbol")
     i = F.col("position") - F.col("_first") + F.lit(1)
-    share = F.when(F.col("_total") != 0,
-                   (F.col("_cum") - F.col("_base")).cast("double") / F.col("_total").cast("double"))
+    whole = as_double([F.col(f"_total{p}") for p in parts])
+    share = F.when(whole != 0, as_double([F.col(p) - F.col(f"_base{p}") for p in parts]) / whole)
     return joined.select("symbol", i.alias("i"), (i / F.col("_n")).alias("x"), share.alias("y"))
 
 
-def pareto_curve(trades: DataFrame) -> tuple[DataFrame, int, decimal.Decimal | None]:
-    """Cumulative share of volume, trades taken from largest to smallest.
+def _largest_first(trades: DataFrame) -> tuple[DataFrame, int, list[int]]:
+    """Trades from largest to smallest with the running sums of their volume's parts, their count and the parts' totals."""
+    numbered, total = number_rows(trades.select("trade_volume", "trade_id"), [F.col("trade_volume").desc(), F.col("trade_id").asc()])
+    parts = _volume_parts(numbered)
+    totals = [int(s or 0) for s in numbered.agg(*(F.sum(part) for part in parts.values())).first()]
+    return running_sums(numbered, total, parts).withColumn("idx", F.col("position") - F.lit(1)), total, totals
 
-    Returns rows (idx, cum_share, _cum, _total), the trade count and the exact
-    total, which lets callers compare shares without rounding.
-    """
-    numbered, total = number_rows(trades, [F.col("trade_volume").desc(), F.col("trade_id").asc()])
-    vol = F.col("trade_volume").cast(VOLUME_TYPE)
-    whole = numbered.agg(F.sum(vol)).first()[0]
-    cum = (running_sum(numbered, total, vol, "_cum")
-           .withColumn("_total", F.lit(whole).cast(SUM_TYPE)))
-    share = F.when(F.col("_total") != 0,
-                   F.col("_cum").cast("double") / F.col("_total").cast("double"))
-    return cum.select((F.col("position") - F.lit(1)).alias("idx"), share.alias("cum_share"),
-                      "_cum", "_total"), total, whole
+
+def pareto_curve(trades: DataFrame) -> DataFrame:
+    """Cumulative share of volume (idx from 0, cum_share), trades taken from largest to smallest."""
+    running, _, totals = _largest_first(trades)
+    whole = as_double([F.lit(str(t)).cast("decimal(38,0)") for t in totals])
+    share = F.when(whole != 0, as_double([F.col(f"_part{i}") for i in range(len(totals))]) / whole)
+    return running.select("idx", share.alias("cum_share"))
 
 
 def pareto_cutoff(trades: DataFrame, share: float = 0.8) -> DataFrame:
     """First 0-based index whose cumulative share is strictly above `share`."""
-    curve, n, whole = pareto_curve(trades)
-    with decimal.localcontext(prec=76, rounding=decimal.ROUND_FLOOR):
-        limit = ((whole or 0) * decimal.Decimal(str(share))).quantize(decimal.Decimal("1e-16"))
-    above = F.col("_cum") > F.lit(str(limit)).cast(SUM_TYPE)
-    found = curve.where((F.col("_total") != 0) & above).agg(F.min("idx").alias("pareto_idx"))
+    running, n, totals = _largest_first(trades)
+    above = exceeds_share([F.col(f"_part{i}") for i in range(len(totals))], totals, share) if any(totals) else F.lit(False)
+    found = running.where(above).agg(F.min("idx").alias("pareto_idx"))
     return found.select(
         "pareto_idx",
         (F.col("pareto_idx") / F.lit(n) * F.lit(100.0)).alias("pareto_percent") if n

@@ -1,4 +1,4 @@
-"""Trade-table operators: de-duplication, symbol filter, validation."""
+"""Trade-table operators: de-duplication and symbol filter."""
 
 from __future__ import annotations
 
@@ -27,12 +27,3 @@ def filter_symbols(df: DataFrame, symbols: Iterable[str] = SUBSCRIBED_SYMBOLS,
                    col: str = "symbol") -> DataFrame:
     """Rows whose symbol is one of `symbols`, compared exactly."""
     return df.where(F.col(col).isin(list(symbols)))
-
-
-def validate_trades(trades: DataFrame) -> DataFrame:
-    """Add `reason`, the first missing field, and `valid`; nothing is dropped."""
-    reason = (F.when(F.col("currenttimestamp").isNull(), F.lit("no_timestamp"))
-              .when(F.col("symbol").isNull(), F.lit("no_symbol"))
-              .when(F.col("trade_id").isNull(), F.lit("no_trade_id"))
-              .when(F.col("trade_volume").isNull(), F.lit("no_volume")))
-    return trades.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())

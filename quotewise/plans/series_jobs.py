@@ -99,8 +99,7 @@ WINDOW w AS (PARTITION BY symbol ORDER BY trade_volume, trade_id)
 
 def pareto_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative volume share, trades from largest to smallest."""
-    curve, _, _ = series.pareto_curve(_distinct(spark, tables_dir))
-    return curve.select("idx", "cum_share")
+    return series.pareto_curve(_distinct(spark, tables_dir))
 
 
 PARETO_CURVE_SQL = f"""

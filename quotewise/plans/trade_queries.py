@@ -286,7 +286,7 @@ def archive_trades(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DE
     """
     table, archive = table or new_work_dir(spark, "trades"), archive or new_work_dir(spark, "trades_archive")
     cutoff = tp.floor_to(as_of, "hour").replace(hour=0) - dt.timedelta(days=retention_days)
-    version = snapshots.latest_version(spark, table, schema=schemas.TRADES)
+    version = snapshots.latest_version(spark, table)
     stored = tables.trades(spark, tables_dir) if version is None else snapshots.read_version(spark, table, version, schemas.TRADES)
     columns = schemas.TRADES.fieldNames()
     counted = sinks.fixed(stored.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")))
@@ -296,10 +296,10 @@ def archive_trades(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DE
         sinks.archive_trades(counted.where(old), archive)
     if version is None or found["old"] or found["repeats"]:
         kept = counted.where(~old).select(*columns).withColumn("day", F.to_date("currenttimestamp"))
-        snapshots.write_whole_version(kept.hint("rebalance", "day").drop("day"), table, (version or 0) + 1)
+        snapshots.write_version(kept.hint("rebalance", "day").drop("day"), table, (version or 0) + 1)
 
     day = F.to_date("currenttimestamp").alias("day")
-    now = snapshots.read_version(spark, table, snapshots.latest_version(spark, table, schema=schemas.TRADES), schemas.TRADES)
+    now = snapshots.read_version(spark, table, snapshots.latest_version(spark, table), schemas.TRADES)
     both = now.select(day, F.lit(False).alias("archived"), "trade_volume").union(
         sinks.read_archive(spark, archive).select(day, F.lit(True), "trade_volume"))
     repeats = counted.groupBy(day).agg(F.sum(F.col("copies") - 1).alias("repeats_removed"))

@@ -70,6 +70,12 @@ PRICES = T.StructType([
     T.StructField("currenttimestamp", T.TimestampType()),
 ])
 
+# When a symbol's price history was cleared.
+HISTORY_RESETS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("currenttimestamp", T.TimestampType()),
+])
+
 # The exported trade file: every column is text.
 TRADE_CSV = T.StructType([
     T.StructField("trade_id", T.StringType()),

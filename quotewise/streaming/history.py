@@ -6,7 +6,8 @@ point is put in front of the batch's new quotes as the symbol's first point,
 so the distributed throttle (`quotewise.operators.throttle`) keeps it and
 continues exactly as an uninterrupted run would.  Quotes no later than the
 last kept point are ignored.  A row with `reset` true clears its symbol's
-history before the batch is applied.  The merged history is cut to the
+history: what is older than the row goes, and the first quote from its time on
+starts anew.  A reset without a time clears all that was held.  The merged history is cut to the
 newest `n` points per symbol with a per-partition group limit and written as
 version batch_id + 1, so a replayed batch rewrites the same version.
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotewise.operators.joins import join_small
 from quotewise.operators.prices import PRICE_COLUMNS, price_history
 from quotewise.operators.throttle import throttle
 from quotewise.sources import snapshots
@@ -36,9 +38,11 @@ HISTORY = T.StructType([
 def apply_batch(held: DataFrame, batch: DataFrame, n: int = 300, min_gap_seconds: float = 0.5) -> DataFrame:
     """The histories after one batch of quotes (`reset` column optional)."""
     if "reset" in batch.columns:
-        resets = batch.where(F.coalesce(F.col("reset"), F.lit(False))).select("symbol").distinct()
-        held = held.join(resets, "symbol", "left_anti")
-        batch = batch.where(~F.coalesce(F.col("reset"), F.lit(False)))
+        reset = F.coalesce(F.col("reset"), F.lit(False))
+        resets = batch.where(reset).groupBy("symbol").agg(F.max("currenttimestamp").alias("_cleared"), F.lit(True).alias("_reset"))
+        since = F.col("currenttimestamp") >= F.col("_cleared")
+        held = join_small(held, resets, "symbol", "left").where(F.col("_reset").isNull() | since)
+        batch = join_small(batch.where(~reset), resets, "symbol", "left").where(F.col("_cleared").isNull() | since)
     quotes = batch.select(*PRICE_COLUMNS).where(F.col("currenttimestamp").isNotNull())
     last = (held.groupBy("symbol")
             .agg(F.max_by(F.struct(*PRICE_COLUMNS[1:]), F.col("position")).alias("_p"))

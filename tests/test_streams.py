@@ -1,5 +1,6 @@
 """Streams equal batch, also when stopped and restarted from the checkpoint."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from quotewise import schemas
 from quotewise.operators import feeds, prices
 from quotewise.sources import feed_source, sinks, snapshots, tables
-from quotewise.streaming import ingest, stateful
+from quotewise.streaming import history, ingest, stateful
 
 ONCE = {"availableNow": True}
 
@@ -80,21 +81,6 @@ def test_latest_price_state_equals_batch(spark, sf001, tmp_path):
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_price_history_state_matches_batch_throttle(spark, sf001, tmp_path):
-    src = str(tmp_path / "quotes")
-    quotes = tables.price_updates(spark, sf001)
-    quotes.orderBy("currenttimestamp").write.parquet(src)
-    stream = feed_source.read_table_files(spark, src, schemas.PRICES)
-    q = (stateful.price_history(stream, 300, 0.5).writeStream.outputMode("update").format("memory")
-         .queryName("history_state").option("checkpointLocation", str(tmp_path / "c")).start())
-    q.processAllAvailable()
-    q.stop()
-    got = spark.table("history_state").select("symbol", "position", "currenttimestamp")
-    from quotewise.operators.throttle import throttle
-    kept = prices.price_history(throttle(quotes, 0.5), 300).select("symbol", "position", "currenttimestamp")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, kept.collect()))
-
-
 def test_hourly_window_stream_emits_closed_windows_once(spark, sf001, tmp_path):
     src = str(tmp_path / "trades")
     tables.trades(spark, sf001).write.parquet(src)
@@ -139,31 +125,49 @@ def test_quote_stream_resumes_after_restart(spark, sf001, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
 
 
-def test_price_history_reset_clears_a_symbol(spark, tmp_path):
-    import datetime as dt
-    base = dt.datetime(2024, 1, 15, 10)
-    first = [("XBTUSDT", 1.0, 1.0, base + dt.timedelta(seconds=s), False) for s in (0, 1, 2)]
-    second = [("XBTUSDT", None, None, None, True),
-              ("XBTUSDT", 2.0, 2.0, base + dt.timedelta(seconds=3), False),
-              ("XBTUSDT", 2.0, 2.0, base + dt.timedelta(seconds=3.2), False)]
+def test_price_history_starts_anew_at_a_reset(spark):
+    """Quotes and resets are made up for the test."""
+    def at(seconds):
+        return dt.datetime(2024, 1, 15, 10) + dt.timedelta(seconds=seconds)
+
     schema = "symbol string, sellprice double, buyprice double, currenttimestamp timestamp, reset boolean"
-    src = str(tmp_path / "src")
-    spark.createDataFrame(first, schema).coalesce(1).write.parquet(src + "/a")
-    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src + "/b")
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
-              .option("recursiveFileLookup", "true").parquet(src))
-    q = (stateful.price_history(stream, 300, 0.5).writeStream.outputMode("update").format("memory")
-         .queryName("history_reset").option("checkpointLocation", str(tmp_path / "c")).start())
-    q.processAllAvailable()
-    q.stop()
-    emitted = spark.table("history_reset").collect()
-    final = [r for r in emitted if r["sellprice"] == 2.0]
-    assert [r["position"] for r in final] == [1]
+    held = spark.createDataFrame([(s, i + 1, at(i), 1.0, 1.0) for s in ("XBTUSDT", "ETHUSDT", "SOLUSDT", "XRPUSDT") for i in range(3)],
+                                 history.HISTORY)
+    batch = spark.createDataFrame([
+        ("XBTUSDT", None, None, at(4), True), ("XBTUSDT", 1.0, 1.0, at(3.9), False), ("XBTUSDT", 2.0, 2.0, at(4), False),
+        ("XBTUSDT", 2.0, 2.0, at(4.2), False), ("ETHUSDT", None, None, None, True), ("ETHUSDT", 2.0, 2.0, at(3), False),
+        ("SOLUSDT", None, None, at(2), True), ("SOLUSDT", None, None, at(1), True), ("SOLUSDT", None, None, at(2), True),
+        ("ADAUSDT", None, None, at(2), True), ("XRPUSDT", 2.0, 2.0, at(3), None)], schema)
+    found = {}
+    for r in history.apply_batch(held, batch).orderBy("position").collect():
+        found.setdefault(r.symbol, []).append((r.currenttimestamp, r.sellprice))
+    assert found == {"XBTUSDT": [(at(4), 2.0)], "ETHUSDT": [(at(3), 2.0)], "SOLUSDT": [(at(2), 1.0)],
+                     "XRPUSDT": [(at(0), 1.0), (at(1), 1.0), (at(2), 1.0), (at(3), 2.0)]}
+
+
+def test_current_version_is_on_record(spark, tmp_path):
+    root = f"{tmp_path}/s"
+
+    def write(version):
+        snapshots.write_version(spark.range(version), root, version)
+
+    assert snapshots.latest_version(spark, root) is None
+    for version in (0, 1, 2, 5):
+        write(version)
+    assert snapshots.latest_version(spark, root) == 5
+    assert [snapshots.latest_version(spark, root, at_most=n) for n in (4, 1, 0)] == [2, 1, 0]
+    write(5)  # a replayed batch
+    write(1)  # an older version stays an older one
+    assert snapshots.read_latest(spark, root).count() == 5 and snapshots.read_latest(spark, root, at_most=4).count() == 2
+    # An interrupted write left a newer folder or lost the record.
+    spark.range(6).write.parquet(f"{root}/version=6")
+    assert snapshots.latest_version(spark, root) == 5
+    spark.createDataFrame([], snapshots.CURRENT_SCHEMA).write.mode("overwrite").parquet(f"{root}/current")
+    assert snapshots.latest_version(spark, root) == 6
 
 
 def test_history_table_stream_equals_batch_across_batches(spark, sf001, tmp_path):
     from quotewise.operators.throttle import throttle
-    from quotewise.streaming import history
     src = str(tmp_path / "quotes")
     quotes = tables.price_updates(spark, sf001)
     quotes.repartition(5).write.parquet(src)  # several files, in no time order
