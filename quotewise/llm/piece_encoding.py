@@ -50,7 +50,7 @@ class PieceModel:
         odd = f" {APART} a  b "
         if library.decode(library.encode(odd)) != odd:
             raise ValueError(f"{model_file} changes texts before it encodes them")
-        self._front = len(library.encode(APART))
+        self._front = library.encode(APART)
         ids = [i for i in range(library.get_piece_size())
                if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i))]
         texts = [library.id_to_piece(i).replace(BLANK, " ") for i in ids]
@@ -65,7 +65,11 @@ class PieceModel:
 
     def encode_part(self, text: str) -> list[int]:
         """Pieces of a part of a text, without the blank that the library puts in front."""
-        return self.library.encode(APART + text)[self._front:]
+        return self.library.encode(APART + text)[len(self._front):]
+
+    def decode_part(self, ids: list[int]) -> str:
+        """Text of pieces from the middle of a text, with the blank in front that the library drops."""
+        return self.library.decode(self._front + ids)[len(APART):]
 
     def _fit(self, left: str, right: str) -> bool:
         """Whether two pieces stay as they are side by side."""
@@ -232,17 +236,28 @@ def encode_documents(docs: DataFrame, model_file: str, size: int = CHUNK) -> Dat
     return short.unionByName(placed.mapInArrow(parts, encoded))
 
 
-def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Texts of encoded documents: doc_id and text."""
+def decode_chunks(encoded: DataFrame, model_file: str) -> DataFrame:
+    """The rows of encoded documents with the `text` of each chunk.
+
+    No character is spread over two chunks, so each is decoded on its own.  A
+    document is the texts of its chunks in order.
+    """
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = piece_model(model_file).library
+        model = piece_model(model_file)
         for batch in batches:
-            texts = [library.decode([i for part in parts for i in part]) for parts in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            texts = [(model.decode_part if chunk else model.library.decode)(ids.values.to_numpy().tolist())
+                     for chunk, ids in zip(batch.column("chunk").to_pylist(), batch.column("ids"))]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
+
+    rows = encoded.select("doc_id", "chunk", "chunks", "ids")
+    return rows.mapInArrow(decoded, "doc_id long, chunk int, chunks int, ids array<int>, text string")
+
 
-    one = encoded.filter("chunks = 1").select("doc_id", F.array("ids").alias("ids"))
-    more = encoded.filter("chunks > 1").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
-    return one.union(more.select("doc_id", F.transform("parts", lambda p: p["ids"]))).mapInArrow(decoded, "doc_id long, text string")
+def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
+    """Texts of encoded documents: doc_id and text."""
+    parts = F.array_sort(F.collect_list(F.struct("chunk", "text")))
+    return (decode_chunks(encoded, model_file).groupBy("doc_id").agg(parts.alias("parts"))
+            .select("doc_id", F.array_join("parts.text", "").alias("text")))
 
 
 def default_model() -> str:
@@ -251,5 +266,5 @@ def default_model() -> str:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every stored document, by chunk."""
-    return encode_documents(read_table(spark, tables_dir, "documents"), default_model())
+    """Piece ids of every stored document, by chunk, and the text that they decode to."""
+    return decode_chunks(encode_documents(read_table(spark, tables_dir, "documents"), default_model()), default_model())

@@ -277,6 +277,20 @@ def test_piece_encoding_equals_the_library(docs, nothing):
     assert {r.doc_id: r.text for r in piece_encoding.decode_documents(
         piece_encoding.encode_documents(docs, model, 70), model).collect()} == {i: t or "" for i, t in made_up_documents()}
     assert piece_encoding.encode_documents(nothing, model).count() == 0
+    assert piece_encoding.decode_documents(piece_encoding.encode_documents(nothing, model), model).count() == 0
+
+
+def test_stored_documents_are_encoded_and_decoded(spark, tmp_path):
+    long_text = "wide rivers é\U0001f30a\n " * 3000
+    rows = [*made_up_documents(), (1000, long_text), (1001, "x" * (piece_encoding.CHUNK + 5))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = piece_encoding.encoded_documents(spark, str(tmp_path)).orderBy("doc_id", "chunk").collect()
+    library, texts, ids = piece_encoding.piece_model(piece_encoding.default_model()).library, {}, {}
+    for r in found:
+        texts[r.doc_id] = texts.get(r.doc_id, "") + r.text
+        ids.setdefault(r.doc_id, []).extend(r.ids)
+    assert texts == {i: t or "" for i, t in rows} and ids == {i: library.encode(t or "") for i, t in rows}
+    assert sum(r.doc_id == 1000 for r in found) > 1
 
 
 def test_transfer_matrices_find_the_merged_pieces():
