@@ -1,8 +1,14 @@
-"""The command-line entry point runs a named job and writes its result."""
+"""The command-line entry points run a named job, and keep tables up to date from a feed."""
 
 import os
 
+import pytest
+
+from quotewise import schemas
 from quotewise.__main__ import main
+from quotewise.operators import feeds
+from quotewise.sources import feed_source, sinks, snapshots, tables
+from quotewise.streaming.__main__ import main as follow_feed
 
 
 def test_cli_writes_job_result(spark, data_root, tmp_path):
@@ -11,3 +17,28 @@ def test_cli_writes_job_result(spark, data_root, tmp_path):
           "--param", "n_hours=12", "--out", out])
     written = spark.read.parquet(out)
     assert written.columns == ["symbol", "total_trade_volume"] and written.count() > 0
+
+
+def test_feeds_are_followed_and_resumed(spark, sf001, tmp_path, monkeypatch):
+    landed, target = f"{tmp_path}/landed", f"{tmp_path}/trades"
+    halves = tables.trade_feed(spark, sf001).randomSplit([0.5, 0.5], seed=1)
+    for half in halves:
+        half.coalesce(1).write.mode("append").parquet(landed)
+        follow_feed(["trades", target, "--records", landed, "--once"])
+    got = sinks.read_trades_table(spark, f"{target}/table").select(*schemas.TRADES.fieldNames())
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feeds.clean_trades(tables.trade_feed(spark, sf001)).collect()))
+
+    asked = []
+
+    def topic(session, servers, name):
+        asked.append((servers, name))
+        return feed_source.read_record_files(session, sf001, "quote_feed.parquet")
+
+    monkeypatch.setattr(feed_source, "read_topic", topic)
+    follow_feed(["quotes", f"{tmp_path}/quotes", "--servers", "broker:9092", "--once"])
+    assert asked == [("broker:9092", "quotes")]
+    newest = feeds.newest_quote_per_symbol(feeds.valid_quotes(tables.quote_feed(spark, sf001)))
+    held = snapshots.read_latest(spark, f"{tmp_path}/quotes/table", schemas.PRICES)
+    assert sorted(map(tuple, held.collect())) == sorted(map(tuple, newest.select(*held.columns).collect()))
+    with pytest.raises(SystemExit):
+        follow_feed(["trades", target])
