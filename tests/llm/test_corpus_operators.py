@@ -121,6 +121,19 @@ def test_embedding_links_across_cells_keep_their_recall(spark):
     assert {r.id: r.component for r in exact} == dict(enumerate(component.tolist()))
 
 
+def test_embedding_links_do_not_depend_on_the_number_of_vectors(spark):
+    rng = np.random.default_rng(7)
+    base, other = np.linalg.qr(rng.standard_normal((2 * embedding_links.TILE, 32, 2)))[0].transpose(2, 0, 1)
+    vectors = np.concatenate([base, 0.901 * base + (1 - 0.901 ** 2) ** 0.5 * other])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert links.min() == 1
+    assert {r.id: r.n_links for r in embedding_links.linked_embeddings(rows).collect()} == dict(enumerate(links.tolist()))
+    in_cells = {r.id: r.n_links for r in embedding_links.linked_embeddings(rows, recall=embedding_links.RECALL).collect()}
+    assert all(in_cells[i] <= n for i, n in enumerate(links)) and sum(in_cells.values()) >= 0.99 * links.sum()
+
+
 def test_int8_products_miss_no_pair():
     rng = np.random.default_rng(2)
     unit = rng.standard_normal((300, 3))
